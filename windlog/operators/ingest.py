@@ -20,13 +20,21 @@ PARSED_COLUMNS = RECORD_META + LOG_FIELD_NAMES + ["event_time"]
 
 
 def one_per_record(df: DataFrame) -> DataFrame:
-    """Keep one row per (partition, offset). Copies are exact, so any row will do.
+    """Keep one row per (partition, offset).
 
-    Batch only; streams use :func:`windlog.streaming.dedupe.drop_redelivered`.
-    Call it on the narrowest projection that still carries the key, so the
-    shuffle moves only the columns the caller needs.
+    Rows sharing a key are exact copies, so every column derived from the
+    record is equal among them and a plain DISTINCT keeps one per key. It
+    plans as a hash aggregate with a map-side partial step, where keeping the
+    first row per key would need a sort-based aggregate for text columns.
+    The frame must carry the key columns. Call it on the narrowest projection
+    the caller needs, so the shuffle moves only those columns.
+
+    Batch only; streams drop re-deliveries in :mod:`windlog.streaming.dedupe`.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"one_per_record needs the record key; missing {missing}")
+    return df.distinct()
 
 
 def decode_payload(records: DataFrame, *, dedupe: bool = True) -> DataFrame:
