@@ -98,3 +98,14 @@ TABLE_SCHEMAS = {
 }
 
 FEED_EVENT = ArrayType(LOG_FIELDS)
+
+# The keyed table of current counts, both series together.
+LATEST_COUNT = StructType([
+    StructField("series", StringType(), True),
+    StructField("index_name", StringType(), True),
+    StructField("window_start", TimestampType(), True),
+    StructField("window_end", TimestampType(), True),
+    StructField("service", StringType(), True),
+    StructField("count", LongType(), True),
+    StructField("batch_id", LongType(), True),
+])
