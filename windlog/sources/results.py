@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _doc_schema(count_cols) -> StructType:
+    cols = [count_cols] if isinstance(count_cols, str) else list(count_cols)
+    base = count_doc_schema(cols[0])
+    return StructType(base.fields + [StructField(c, LongType(), True) for c in cols[1:]])
+
+
 class CountStores:
     """The count stores under ``root``, plus their checkpoint folders."""
 
@@ -91,15 +97,16 @@ class CountStores:
 
         Exact repeats within a batch are stored once; rows already stored for
         the same batches are replaced. Only the blocks the batches fall in are
-        read and rewritten (dynamic partition pruning on the semi join).
+        read and rewritten (dynamic partition pruning on the semi join); with
+        a block size of 1 a batch is its own partition and nothing is read.
         """
         gen = self.current_generation()
-        count_col = [c for c in docs.columns if c not in _DOC_FIELDS][0]
-        new = (docs.select(*_DOC_FIELDS[:-1], count_col, "index_name").distinct().withColumn(GENERATION, F.lit(gen))
+        count_cols = [c for c in docs.columns if c not in _DOC_FIELDS]
+        new = (docs.select(*_DOC_FIELDS[:-1], *count_cols, "index_name").distinct().withColumn(GENERATION, F.lit(gen))
                .withColumn(BLOCK, F.floor(F.col("batch_id") / F.lit(self.block_size)).cast("long")))
         parts = [GENERATION, "index_name", BLOCK]
-        if path_exists(self.spark, self.root) and self._has_data():
-            current = self._raw(count_col).filter(F.col(GENERATION) == F.lit(gen))
+        if self.block_size > 1 and path_exists(self.spark, self.root) and self._has_data():
+            current = self._raw(count_cols).filter(F.col(GENERATION) == F.lit(gen))
             touched = new.select(*parts).distinct()
             written = new.select("index_name", "batch_id").distinct()
             kept = (current.join(touched, parts, "left_semi")
@@ -112,8 +119,8 @@ class CountStores:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.root))
 
-    def _full_schema(self, count_col: str = "count") -> StructType:
-        schema = count_doc_schema(count_col)
+    def _full_schema(self, count_cols) -> StructType:
+        schema = _doc_schema(count_cols)
         return StructType([f for f in schema.fields if f.name != "index_name"]
                           + [StructField(GENERATION, IntegerType(), True), schema["index_name"],
                              StructField(BLOCK, LongType(), True)])
@@ -123,13 +130,17 @@ class CountStores:
         return any(st.isDirectory() and st.getPath().getName().startswith(GENERATION + "=")
                    and len(fs.listStatus(st.getPath())) > 0 for st in fs.listStatus(p))
 
-    def _raw(self, count_col: str = "count") -> DataFrame:
-        return self.spark.read.schema(self._full_schema(count_col)).option("basePath", self.root).parquet(self.root)
+    def _raw(self, count_cols) -> DataFrame:
+        return self.spark.read.schema(self._full_schema(count_cols)).option("basePath", self.root).parquet(self.root)
 
     # Reading ----------------------------------------------------------------------------
-    def read(self, count_col: str, index_name: str | None = None, prefix: str | None = None) -> DataFrame:
-        """The current generation's stored rows, typed; zero rows when nothing was stored."""
-        schema = count_doc_schema(count_col)
+    def read(self, count_col, index_name: str | None = None, prefix: str | None = None) -> DataFrame:
+        """The current generation's stored rows, typed; zero rows when nothing was stored.
+
+        ``count_col`` names the count column, or a list of them for a store
+        holding several counts per row.
+        """
+        schema = _doc_schema(count_col)
         if not path_exists(self.spark, self.root) or not self._has_data():
             return self.spark.createDataFrame([], schema)
         df = self._raw(count_col).filter(F.col(GENERATION) == F.lit(self.current_generation()))
