@@ -72,3 +72,6 @@ def publish_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 REGISTER_LOG_TABLE_SQL = with_parsed("""
 SELECT "timestamp", service, level, message, response_time_ms, status_code FROM parsed
 """)
+
+# The archive read back holds exactly the rows of the registered table.
+ARCHIVE_LOGS_SQL = REGISTER_LOG_TABLE_SQL

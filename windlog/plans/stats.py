@@ -96,3 +96,10 @@ SELECT rank, coalesce(string_split("timestamp", 'T')[2], '') AS time_of_day, lev
        response_time_ms::VARCHAR || 'ms' AS latency, status_code
 FROM recent
 """)
+
+# Over the whole topic, the streamed statistics end equal to these batch statements.
+STREAM_RUNNING_STATS_SQL = with_parsed("""
+SELECT service, level, count(*)::BIGINT AS event_count FROM parsed GROUP BY service, level
+""")
+STREAM_ERROR_RATE_ALARM_SQL = ERROR_RATE_SQL
+STREAM_RECENT_FEED_SQL = RECENT_LOGS_SQL
