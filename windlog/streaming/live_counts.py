@@ -37,6 +37,10 @@ class LiveSettings:
     level: str = config.ERROR_LEVEL
     # State partitions of a new query; None keeps the session's shuffle partitions.
     state_partitions: int | None = None
+    # Count each (partition, offset) once however often it is delivered. The check shares the
+    # query's watermark, so it also drops rows older than the watermark whose window is still
+    # open; without it, a re-delivered record counts again.
+    drop_redelivered: bool = True
 
     def trigger_args(self) -> dict:
         return self.trigger or {"processingTime": config.TRIGGER_INTERVAL}
@@ -53,7 +57,7 @@ def _counted(parsed: DataFrame, level: str | None, s: LiveSettings) -> DataFrame
     if level is not None:
         df = df.filter(F.col("level") == F.lit(level))
     df = df.withWatermark("event_time", s.watermark)
-    return drop_redelivered(df, watermarked=True)
+    return drop_redelivered(df, watermarked=True) if s.drop_redelivered else df
 
 
 def error_counts_stream(parsed: DataFrame, s: LiveSettings | None = None) -> DataFrame:
