@@ -22,8 +22,14 @@ def decode_text(value: Column) -> Column:
 
 
 def parse_variant(json_str: Column) -> Column:
-    """JSON text as a VARIANT, or NULL when the text is not valid JSON."""
-    return F.try_parse_json(json_str)
+    """JSON text as a VARIANT, or NULL when the text is not valid JSON.
+
+    The expression is marked non-deterministic (an always-true test of the
+    task's partition id) so that Catalyst does not push a predicate on a
+    parsed field below the projection that parses: pushed down, the predicate
+    would parse every payload a second time, in the scan's tasks.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), F.try_parse_json(json_str))
 
 
 def _member(v: Column, name: str) -> Column:

@@ -22,7 +22,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw topic records: partition, offset, broker_ts, value."""
-    return read_table(spark, tables_dir, "log_records")
+    return spread_small_scan(read_table(spark, tables_dir, "log_records"))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Parsing payloads is CPU-bound and runs in the scan's tasks. A few large
+    row groups give a few tasks however many cores there are, so such a scan
+    is spread round-robin first. A large table yields far more splits than
+    cores and is left as it is, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scenario_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
