@@ -13,7 +13,7 @@ from windlog import config
 from windlog.functions.time import window_text
 from windlog.operators import dashboard as D
 from windlog.operators import revisions as R
-from windlog.plans.sql import bucket, iso_z
+from windlog.plans.sql import bucket, iso_z, utc_wall
 from windlog.session import prepare
 from windlog.sources import tables
 
@@ -256,3 +256,19 @@ SELECT row_number() OVER (ORDER BY window_start DESC, service ASC NULLS FIRST, b
 FROM error_count_docs WHERE index_name = 'error-counts'
 ORDER BY window_start DESC, service ASC NULLS FIRST, batch_id DESC LIMIT 5
 """
+
+
+# Timestamps as UTC wall-clock values, the form Spark returns them in.
+ERROR_DASHBOARD_SQL = utc_wall(ERROR_DASHBOARD_SQL, 'key')
+REQUEST_DASHBOARD_SQL = utc_wall(REQUEST_DASHBOARD_SQL, 'key')
+DASHBOARD_REVISION_SUM_SQL = utc_wall(DASHBOARD_REVISION_SUM_SQL, 'key')
+ERROR_DASHBOARD_FILLED_SQL = utc_wall(ERROR_DASHBOARD_FILLED_SQL, 'key')
+TIME_HISTOGRAM_SQL = utc_wall(TIME_HISTOGRAM_SQL, 'bucket_start')
+AUTO_INTERVAL_HISTOGRAM_SQL = utc_wall(AUTO_INTERVAL_HISTOGRAM_SQL, 'bucket_start')
+ERRORS_BY_BUCKET_SERVICE_SQL = utc_wall(ERRORS_BY_BUCKET_SERVICE_SQL, 'bucket_start')
+FLATTEN_BUCKETS_SQL = utc_wall(FLATTEN_BUCKETS_SQL, 'key')
+TOP_SERVICES_PER_BUCKET_SQL = utc_wall(TOP_SERVICES_PER_BUCKET_SQL, 'bucket_start')
+FILTER_TIME_RANGE_SQL = utc_wall(FILTER_TIME_RANGE_SQL, 'window_start', 'window_end')
+FILTER_SERVICES_SQL = utc_wall(FILTER_SERVICES_SQL, 'window_start', 'window_end')
+CLASSIFY_SEVERITY_SQL = utc_wall(CLASSIFY_SEVERITY_SQL, 'window_start')
+LATEST_RESULTS_SQL = utc_wall(LATEST_RESULTS_SQL, 'window_start', 'window_end')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windlog import config
 from windlog.operators import ingest, windows
-from windlog.plans.sql import bucket, iso_z, with_parsed
+from windlog.plans.sql import bucket, iso_z, utc_wall, with_parsed
 from windlog.session import prepare
 from windlog.sources import tables
 
@@ -123,3 +123,12 @@ SELECT row_number() OVER (ORDER BY broker_ts, "partition", "offset")::INTEGER AS
        "partition", "offset", broker_ts, json_str
 FROM parsed ORDER BY broker_ts, "partition", "offset" LIMIT 5
 """)
+
+
+# Timestamps as UTC wall-clock values, the form Spark returns them in.
+PARSE_LOGS_SQL = utc_wall(PARSE_LOGS_SQL, 'broker_ts', 'event_time')
+DECODE_PAYLOAD_SQL = utc_wall(DECODE_PAYLOAD_SQL, 'broker_ts')
+QUARANTINE_BAD_RECORDS_SQL = utc_wall(QUARANTINE_BAD_RECORDS_SQL, 'broker_ts')
+FILTER_LEVEL_SQL = utc_wall(FILTER_LEVEL_SQL, 'broker_ts', 'event_time')
+COMBINED_WINDOW_COUNTS_SQL = utc_wall(COMBINED_WINDOW_COUNTS_SQL, 'window_start', 'window_end')
+PEEK_MESSAGES_SQL = utc_wall(PEEK_MESSAGES_SQL, 'broker_ts')

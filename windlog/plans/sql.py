@@ -49,3 +49,13 @@ def bucket(col: str, seconds: int) -> str:
 
 def iso_z(col: str) -> str:
     return f"strftime(({col}) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z'"
+
+
+def utc_wall(sql: str, *columns: str) -> str:
+    """The statement with its TIMESTAMPTZ ``columns`` as UTC wall-clock TIMESTAMPs.
+
+    Spark returns timestamps as instants shown in the (UTC) session zone;
+    this gives DuckDB's result the same form whatever its session zone.
+    """
+    repl = ", ".join(f'("{c}" AT TIME ZONE \'UTC\') AS "{c}"' for c in columns)
+    return f"SELECT * REPLACE ({repl}) FROM (\n{sql}\n)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windlog.operators import stats
-from windlog.plans.sql import with_parsed
+from windlog.plans.sql import utc_wall, with_parsed
 from windlog.session import prepare
 from windlog.sources import tables
 
@@ -102,4 +102,8 @@ STREAM_RUNNING_STATS_SQL = with_parsed("""
 SELECT service, level, count(*)::BIGINT AS event_count FROM parsed GROUP BY service, level
 """)
 STREAM_ERROR_RATE_ALARM_SQL = ERROR_RATE_SQL
+
+
+# Timestamps as UTC wall-clock values, the form Spark returns them in.
+RECENT_LOGS_SQL = utc_wall(RECENT_LOGS_SQL, 'broker_ts')
 STREAM_RECENT_FEED_SQL = RECENT_LOGS_SQL

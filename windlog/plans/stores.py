@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from windlog import config
 from windlog.operators import revisions as R
 from windlog.operators import windows
-from windlog.plans.sql import with_parsed
+from windlog.plans.sql import utc_wall, with_parsed
 from windlog.session import new_run_dir, prepare
 from windlog.sources import tables
 from windlog.sources.results import CountStores, LatestTable
@@ -48,7 +48,8 @@ def upsert_latest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark = prepare(spark)
     revisions = _all_revisions(spark, tables_dir)
     table = LatestTable(spark, new_run_dir(spark, "latest") + "/latest_counts")
-    median = revisions.approxQuantile("batch_id", [0.5], 0.0)
+    # Any cut splits the batches in two; an approximate median is enough and stays cheap.
+    median = revisions.approxQuantile("batch_id", [0.5], 0.01)
     cut = median[0] if median else 0
     early = revisions.filter(F.col("batch_id") <= F.lit(cut))
     late = revisions.filter(F.col("batch_id") > F.lit(cut))
@@ -205,3 +206,13 @@ SELECT 'errors', to_timestamp(floor(epoch(event_time) / 10) * 10),
        to_timestamp(floor(epoch(event_time) / 10) * 10) + INTERVAL 10 SECOND, service, count(*)::BIGINT
 FROM parsed WHERE event_time IS NOT NULL AND level = 'ERROR' GROUP BY 2, 3, 4
 """)
+
+
+# Timestamps as UTC wall-clock values, the form Spark returns them in.
+STREAM_LATEST_COUNTS_SQL = utc_wall(STREAM_LATEST_COUNTS_SQL, 'window_start', 'window_end')
+UPSERT_LATEST_COUNTS_SQL = utc_wall(UPSERT_LATEST_COUNTS_SQL, 'window_start', 'window_end')
+RESULT_SINK_SQL = utc_wall(RESULT_SINK_SQL, 'window_start', 'window_end')
+RESULT_SCAN_SQL = utc_wall(RESULT_SCAN_SQL, 'window_start', 'window_end')
+UNION_RESULTS_SQL = utc_wall(UNION_RESULTS_SQL, 'window_start', 'window_end')
+COUNT_RECONCILIATION_SQL = utc_wall(COUNT_RECONCILIATION_SQL, 'window_start')
+REBUILD_COUNT_STORES_SQL = utc_wall(REBUILD_COUNT_STORES_SQL, 'window_start', 'window_end')
