@@ -21,7 +21,7 @@ def test_catalog_is_broadcast(spark, sf001):
 
 def test_recent_feed_uses_bounded_top_k(spark, sf001):
     text = _plan(stats.recent_logs(spark, sf001))
-    assert "TakeOrderedAndProject" in text
+    assert "WindowGroupLimit" in text
 
 
 def test_latest_revision_is_hash_aggregated(spark, sf001):

@@ -54,17 +54,35 @@ def _arrival(desc: bool) -> list:
     return [F.col(c).desc() if desc else F.col(c).asc() for c in ARRIVAL_ORDER]
 
 
+def arrival_keys(records: DataFrame, n: int, newest: bool = True) -> DataFrame:
+    """The ``n`` distinct records first (or last) in arrival order, as (partition, offset, broker_ts).
+
+    Copies of a record share its arrival key, so ``dense_rank() <= n`` keeps
+    exactly the first ``n`` distinct records with their copies. Spark plans
+    the rank filter as a per-partition group limit before the single-task
+    window, so at most ``n`` keys per input partition (and their copies)
+    cross the shuffle, never the whole table.
+    """
+    order = _arrival(desc=newest)
+    narrow = records.select(*ARRIVAL_ORDER)
+    ranked = narrow.withColumn("_dr", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("_dr") <= n)
+    return ranked.select(*ARRIVAL_ORDER).distinct()
+
+
+def records_by_arrival(records: DataFrame, n: int, newest: bool = True) -> DataFrame:
+    """The raw rows (one per record) of the ``n`` records first or last in arrival order."""
+    keys = arrival_keys(records, n, newest)
+    # The key side holds at most n rows, so broadcasting it is bounded.
+    hits = records.join(F.broadcast(keys.select(*RECORD_KEY)), RECORD_KEY, "left_semi")
+    return hits
+
+
 def recent_logs(records: DataFrame, n: int = config.FEED_LENGTH) -> DataFrame:
     """The ``n`` records that arrived last, newest first, with rank 1 for the newest.
 
-    The top ``n`` keys are found on the narrow (key, arrival time) projection;
-    only those records are then parsed, via a broadcast of at most ``n`` keys.
+    Only those records are parsed.
     """
-    keys = one_per_record(records.select(*ARRIVAL_ORDER))
-    top = keys.orderBy(*_arrival(desc=True)).limit(n)
-    # The key side holds at most n rows (a LIMIT), so broadcasting it is bounded.
-    hits = records.join(F.broadcast(top.select(*RECORD_KEY)), RECORD_KEY, "left_semi")
-    parsed = one_per_record(parse_logs(hits, dedupe=False))
+    parsed = one_per_record(parse_logs(records_by_arrival(records, n), dedupe=False))
     ranked = parsed.withColumn("rank", F.row_number().over(Window.orderBy(*_arrival(desc=True))).cast("int"))
     return ranked.select("rank", "partition", "offset", "broker_ts", *LOG_FIELD_NAMES)
 

@@ -57,17 +57,13 @@ def combined_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peek_messages(spark: SparkSession, tables_dir: str, n: int = config.PEEK_LENGTH) -> DataFrame:
     """The first ``n`` records in arrival order, payload as unparsed text."""
-    decoded = ingest.decode_payload(tables.log_records(prepare(spark), tables_dir))
-    top = decoded.orderBy(*[F.col(c).asc() for c in ("broker_ts", "partition", "offset")]).limit(n)
-    return top.select(F.row_number().over(_arrival_window(ascending=True)).cast("int").alias("rank"),
-                      "partition", "offset", "broker_ts", "json_str")
-
-
-def _arrival_window(ascending: bool):
     from pyspark.sql import Window
-    cols = ("broker_ts", "partition", "offset")
-    order = [F.col(c).asc() if ascending else F.col(c).desc() for c in cols]
-    return Window.orderBy(*order)
+    from windlog.operators.stats import records_by_arrival
+    records = tables.log_records(prepare(spark), tables_dir)
+    first = ingest.decode_payload(records_by_arrival(records, n, newest=False))
+    order = [F.col(c).asc() for c in ("broker_ts", "partition", "offset")]
+    return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                        "partition", "offset", "broker_ts", "json_str")
 
 
 PARSE_LOGS_SQL = with_parsed("""
