@@ -112,3 +112,13 @@ def test_combined_counts_laws(spark, sf001):
     comb = logs.combined_window_counts(spark, sf001)
     assert comb.filter((F.col("error_count") < 0) | (F.col("error_count") > F.col("request_count"))).count() == 0
     assert comb.filter("error_count > 0").count() == logs.error_counts(spark, sf001).count()
+
+
+def test_distinct_records_all_paths(spark):
+    vals = [event(i) for i in range(6)]
+    recs = records(spark, vals)
+    assert ingest.distinct_records(recs).count() == 6
+    with_copies = recs.unionByName(recs.filter("offset < 2")).unionByName(recs.filter("offset = 0"))
+    for limit in (1_000_000, 0):
+        out = ingest.distinct_records(with_copies, max_broadcast_keys=limit)
+        assert sorted(r.offset for r in out.collect()) == list(range(6))

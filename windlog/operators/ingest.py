@@ -37,6 +37,35 @@ def one_per_record(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# Most repeated keys broadcast when dropping copies of whole records; beyond it, a plain DISTINCT.
+MAX_BROADCAST_REPEATS = 1_000_000
+
+
+def distinct_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_REPEATS) -> DataFrame:
+    """Raw records, one row per (partition, offset), without shuffling whole payloads.
+
+    Only keys are shuffled to find those that occur more than once. Records
+    with a unique key then pass where they lie; only the repeated ones are
+    de-duplicated. The repeated-key set is broadcast when a bounded count
+    shows it small, and is kept in memory while the job runs; with no repeats
+    the records are returned as they are, and with too many a plain DISTINCT
+    is used.
+    """
+    repeats = (records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
+               .filter(F.col("_n") > 1).select(*RECORD_KEY).persist())
+    n = repeats.limit(max_broadcast_keys + 1).count()
+    if n == 0:
+        repeats.unpersist()
+        return records
+    if n > max_broadcast_keys:
+        repeats.unpersist()
+        return records.distinct()
+    keys = F.broadcast(repeats)
+    unique = records.join(keys, RECORD_KEY, "left_anti")
+    repeated = records.join(keys, RECORD_KEY, "left_semi").distinct()
+    return unique.unionByName(repeated)
+
+
 def decode_payload(records: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Binary value as UTF-8 text (``json_str``), keeping position and arrival time."""
     out = records.select(*RECORD_META, J.decode_text(F.col("value")).alias("json_str"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlog.functions.json import to_log_json
-from windlog.operators.ingest import one_per_record, parse_logs
+from windlog.operators.ingest import distinct_records, parse_logs
 from windlog.plans.sql import with_parsed
 from windlog.schemas import LOG_FIELD_NAMES
 from windlog.session import new_run_dir, prepare
@@ -15,9 +15,8 @@ from windlog.sources import lake, tables, topic
 
 def backfill_lake(spark: SparkSession, tables_dir: str, location: str) -> None:
     """Archive every record of the landed topic, once per (partition, offset), late or not."""
-    records = tables.log_records(spark, tables_dir)
-    events = one_per_record(parse_logs(records, dedupe=False).select("partition", "offset", *LOG_FIELD_NAMES))
-    lake.archive_batch(events, location)
+    records = distinct_records(tables.log_records(spark, tables_dir))
+    lake.archive_batch(parse_logs(records, dedupe=False), location)
 
 
 def _registered(spark: SparkSession, tables_dir: str) -> str:
@@ -57,9 +56,8 @@ def publish_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing topic in a fresh run folder and are read back from it.
     """
     spark = prepare(spark)
-    records = tables.log_records(spark, tables_dir)
-    parsed = parse_logs(records, dedupe=False).filter(F.col("event_time").isNotNull())
-    events = one_per_record(parsed.select("partition", "offset", *LOG_FIELD_NAMES))
+    records = distinct_records(tables.log_records(spark, tables_dir))
+    events = parse_logs(records, dedupe=False).filter(F.col("event_time").isNotNull())
     messages = events.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                              to_log_json().alias("value"))
     landing = topic.LandingTopic(new_run_dir(spark, "publish") + "/topic")

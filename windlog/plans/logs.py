@@ -12,28 +12,32 @@ from windlog.session import prepare
 from windlog.sources import tables
 
 
+def _distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.distinct_records(tables.log_records(prepare(spark), tables_dir))
+
+
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's payload as UTF-8 text, with its position and arrival time."""
-    return ingest.decode_payload(tables.log_records(prepare(spark), tables_dir))
+    return ingest.decode_payload(_distinct_records(spark, tables_dir), dedupe=False)
 
 
 def parse_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record as the six typed log fields plus event time."""
-    return ingest.parse_logs(tables.log_records(prepare(spark), tables_dir)).select(*ingest.PARSED_COLUMNS)
+    parsed = ingest.parse_logs(_distinct_records(spark, tables_dir), dedupe=False)
+    return parsed.select(*ingest.PARSED_COLUMNS)
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot be placed in time, with the reason."""
-    _, bad = ingest.quarantine_bad_records(tables.log_records(prepare(spark), tables_dir))
+    _, bad = ingest.quarantine_bad_records(_distinct_records(spark, tables_dir), dedupe=False)
     return bad
 
 
 def filter_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed records whose level is exactly ERROR."""
-    records = tables.log_records(prepare(spark), tables_dir)
-    # Copies are exact, so filtering before dropping them keeps the same rows and shuffles fewer.
-    errors = ingest.filter_level(ingest.parse_logs(records, dedupe=False), config.ERROR_LEVEL)
-    return ingest.one_per_record(errors).select(*ingest.PARSED_COLUMNS)
+    errors = ingest.filter_level(ingest.parse_logs(_distinct_records(spark, tables_dir), dedupe=False),
+                                 config.ERROR_LEVEL)
+    return errors.select(*ingest.PARSED_COLUMNS)
 
 
 def error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
