@@ -88,11 +88,14 @@ class CountStores:
 
     # Writing ----------------------------------------------------------------------------
     def write_batch(self, batch: DataFrame, batch_id: int, index_name: str) -> None:
-        """Store one micro-batch of emitted counts under its batch id, replacing a retried one."""
+        """Store one micro-batch of emitted counts under its batch id, replacing a retried one.
+
+        An aggregate's update output has one row per key, so it is stored as is.
+        """
         self.write_batches(batch.withColumn("index_name", F.lit(index_name))
-                           .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+                           .withColumn("batch_id", F.lit(int(batch_id)).cast("long")), dedupe=False)
 
-    def write_batches(self, docs: DataFrame) -> None:
+    def write_batches(self, docs: DataFrame, dedupe: bool = True) -> None:
         """Store rows that carry index_name and batch_id; each (index_name, batch_id) is one batch.
 
         Exact repeats within a batch are stored once; rows already stored for
@@ -102,7 +105,8 @@ class CountStores:
         """
         gen = self.current_generation()
         count_cols = [c for c in docs.columns if c not in _DOC_FIELDS]
-        new = (docs.select(*_DOC_FIELDS[:-1], *count_cols, "index_name").distinct().withColumn(GENERATION, F.lit(gen))
+        new = docs.select(*_DOC_FIELDS[:-1], *count_cols, "index_name")
+        new = (new.distinct() if dedupe else new).withColumn(GENERATION, F.lit(gen))
                .withColumn(BLOCK, F.floor(F.col("batch_id") / F.lit(self.block_size)).cast("long")))
         parts = [GENERATION, "index_name", BLOCK]
         if self.block_size > 1 and path_exists(self.spark, self.root) and self._has_data():
