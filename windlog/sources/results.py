@@ -106,7 +106,8 @@ class CountStores:
         gen = self.current_generation()
         count_cols = [c for c in docs.columns if c not in _DOC_FIELDS]
         new = docs.select(*_DOC_FIELDS[:-1], *count_cols, "index_name")
-        new = (new.distinct() if dedupe else new).withColumn(GENERATION, F.lit(gen))
+        new = (new.distinct() if dedupe else new)
+        new = (new.withColumn(GENERATION, F.lit(gen))
                .withColumn(BLOCK, F.floor(F.col("batch_id") / F.lit(self.block_size)).cast("long")))
         parts = [GENERATION, "index_name", BLOCK]
         if self.block_size > 1 and path_exists(self.spark, self.root) and self._has_data():
