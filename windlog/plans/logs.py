@@ -33,6 +33,12 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad
 
 
+def event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's timestamp text and the event time derived from it (NULL when not ISO-8601)."""
+    parsed = ingest.parse_logs(tables.log_records(prepare(spark), tables_dir), dedupe=False)
+    return ingest.one_per_record(parsed.select("partition", "offset", "timestamp", "event_time"))
+
+
 def filter_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed records whose level is exactly ERROR."""
     errors = ingest.filter_level(ingest.parse_logs(_distinct_records(spark, tables_dir), dedupe=False),
@@ -76,6 +82,10 @@ SELECT "partition", "offset", broker_ts, "timestamp", service, level, message,
 FROM parsed
 """)
 
+EVENT_TIMES_SQL = with_parsed("""
+SELECT "partition", "offset", "timestamp", event_time FROM parsed
+""")
+
 DECODE_PAYLOAD_SQL = with_parsed("""
 SELECT "partition", "offset", broker_ts, json_str FROM parsed
 """)
@@ -127,6 +137,7 @@ FROM parsed ORDER BY broker_ts, "partition", "offset" LIMIT 5
 
 # Timestamps as UTC wall-clock values, the form Spark returns them in.
 PARSE_LOGS_SQL = utc_wall(PARSE_LOGS_SQL, 'broker_ts', 'event_time')
+EVENT_TIMES_SQL = utc_wall(EVENT_TIMES_SQL, 'event_time')
 DECODE_PAYLOAD_SQL = utc_wall(DECODE_PAYLOAD_SQL, 'broker_ts')
 QUARANTINE_BAD_RECORDS_SQL = utc_wall(QUARANTINE_BAD_RECORDS_SQL, 'broker_ts')
 FILTER_LEVEL_SQL = utc_wall(FILTER_LEVEL_SQL, 'broker_ts', 'event_time')
