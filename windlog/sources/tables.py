@@ -33,10 +33,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     is spread round-robin first. A large table yields far more splits than
     cores and is left as it is, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def scenario_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
