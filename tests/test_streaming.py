@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.builders import at, event, records
+from tests.builders import at, event
 from windlog.sources.results import CountStores
 from windlog.streaming import live_counts as LC
 from windlog.streaming import live_stats as LS
