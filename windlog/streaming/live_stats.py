@@ -79,12 +79,10 @@ def start_error_rate_alarm(records: DataFrame, store: SnapshotStore, checkpoint:
 def feed_update(previous: DataFrame | None, batch: DataFrame, n: int = config.FEED_LENGTH) -> DataFrame:
     """The newest ``n`` records among the previous feed and a micro-batch of raw records.
 
-    The batch's own top ``n`` is taken first, so only at most 2n rows are
-    parsed and ranked.
+    The batch's own newest ``n`` records are found on their arrival keys
+    first, so at most 2n records are parsed and ranked.
     """
-    keys = batch.select(*ARRIVAL_ORDER).distinct().orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
-    # The key side is a LIMIT n, so broadcasting it is bounded.
-    top = batch.join(F.broadcast(keys.select("partition", "offset")), ["partition", "offset"], "left_semi")
+    top = stats.records_by_arrival(batch, n, newest=True)
     fresh = parse_logs(top, dedupe=False).select("partition", "offset", "broker_ts", *LOG_FIELD_NAMES).distinct()
     pool = fresh if previous is None else previous.select(*fresh.columns).unionByName(fresh).distinct()
     ranked = pool.orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
@@ -102,7 +100,12 @@ def start_recent_feed(records: DataFrame, store: SnapshotStore, checkpoint: str,
     """
     def write(batch: DataFrame, bid: int) -> None:
         previous = _feed_before(store, bid)
-        store.write(feed_update(previous, batch, n), bid)
+        # The batch is read twice (its keys, then its newest records); keep it for the write.
+        batch = batch.persist()
+        try:
+            store.write(feed_update(previous, batch, n), bid)
+        finally:
+            batch.unpersist()
     return (records.writeStream.queryName("recent_feed").foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": config.TRIGGER_INTERVAL})).start())
