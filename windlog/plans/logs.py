@@ -69,7 +69,7 @@ def peek_messages(spark: SparkSession, tables_dir: str, n: int = config.PEEK_LEN
     """The first ``n`` records in arrival order, payload as unparsed text."""
     from pyspark.sql import Window
     from windlog.operators.stats import records_by_arrival
-    records = tables.log_records(prepare(spark), tables_dir)
+    records = tables.log_records(prepare(spark), tables_dir, spread=False)
     first = ingest.decode_payload(records_by_arrival(records, n, newest=False))
     order = [F.col(c).asc() for c in ("broker_ts", "partition", "offset")]
     return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

@@ -10,8 +10,8 @@ from windlog.session import prepare
 from windlog.sources import tables
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.log_records(prepare(spark), tables_dir)
+def _records(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    return tables.log_records(prepare(spark), tables_dir, spread=spread)
 
 
 def total_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,20 +41,19 @@ def error_rate_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 records that arrived last, newest first."""
-    return stats.recent_logs(_records(spark, tables_dir))
+    return stats.recent_logs(_records(spark, tables_dir, spread=False))
 
 
 def recent_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recent feed shaped as display lines."""
-    return stats.feed_lines(stats.recent_logs(_records(spark, tables_dir)))
+    return stats.feed_lines(stats.recent_logs(_records(spark, tables_dir, spread=False)))
 
 
 def stats_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record: total, counts by service and level, recent feed, error rate and alarm."""
-    records = _records(spark, tables_dir)
-    pairs = stats.narrow_events(records, "service", "level").groupBy("service", "level").count()
+    pairs = stats.narrow_events(_records(spark, tables_dir), "service", "level").groupBy("service", "level").count()
     pairs = pairs.withColumnRenamed("count", "event_count")
-    return stats.snapshot(pairs, stats.recent_logs(records))
+    return stats.snapshot(pairs, stats.recent_logs(_records(spark, tables_dir, spread=False)))
 
 
 TOTAL_EVENTS_SQL = """

@@ -126,13 +126,12 @@ def rebuild_count_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark = prepare(spark)
     stores = CountStores(spark, new_run_dir(spark, "rebuild") + "/stores")
     stores.reset()
-    rebuilt = rebuild_counts(tables.log_records(spark, tables_dir)).cache()
+    rebuilt = rebuild_counts(tables.log_records(spark, tables_dir))
     index_of = F.when(F.col("series") == "errors", F.lit(config.ERROR_INDEX)).otherwise(F.lit(config.REQUEST_INDEX))
     stores.write_batches(rebuilt.select(index_of.alias("index_name"), F.lit(0).cast("long").alias("batch_id"),
                                         "window_start", "window_end", "service",
                                         F.col("count").alias("error_count")))
     back = stores.read("error_count")
-    rebuilt.unpersist()
     series = F.when(F.col("index_name") == config.ERROR_INDEX, F.lit("errors")).otherwise(F.lit("requests"))
     return back.select(series.alias("series"), "window_start", "window_end", "service",
                        F.col("error_count").alias("count"))

@@ -110,7 +110,10 @@ class CountStores:
         new = (new.withColumn(GENERATION, F.lit(gen))
                .withColumn(BLOCK, F.floor(F.col("batch_id") / F.lit(self.block_size)).cast("long")))
         parts = [GENERATION, "index_name", BLOCK]
+        held = None
         if self.block_size > 1 and path_exists(self.spark, self.root) and self._has_data():
+            # The new rows are used three times below; keep them instead of recomputing.
+            new = held = new.persist()
             current = self._raw(count_cols).filter(F.col(GENERATION) == F.lit(gen))
             touched = new.select(*parts).distinct()
             written = new.select("index_name", "batch_id").distinct()
@@ -123,6 +126,8 @@ class CountStores:
             out = new
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.root))
+        if held is not None:
+            held.unpersist()
 
     def _full_schema(self, count_cols) -> StructType:
         schema = _doc_schema(count_cols)

@@ -20,9 +20,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw topic records: partition, offset, broker_ts, value."""
-    return spread_small_scan(read_table(spark, tables_dir, "log_records"))
+def log_records(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """Raw topic records: partition, offset, broker_ts, value.
+
+    ``spread`` is for jobs that parse every payload; jobs that pick a few
+    records first (by key) read the scan as it is, so only those records move.
+    """
+    df = read_table(spark, tables_dir, "log_records")
+    return spread_small_scan(df) if spread else df
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
