@@ -41,6 +41,23 @@ def one_per_record(df: DataFrame) -> DataFrame:
 MAX_BROADCAST_REPEATS = 1_000_000
 
 
+def _repeated_keys(records: DataFrame, max_keys: int):
+    """Keys that occur more than once, kept in memory, and their count (capped at max_keys + 1).
+
+    Only the key columns are scanned and shuffled.
+    """
+    repeats = (records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
+               .filter(F.col("_n") > 1).select(*RECORD_KEY).persist())
+    return repeats, repeats.limit(max_keys + 1).count()
+
+
+def _drop_repeats(records: DataFrame, repeats: DataFrame) -> DataFrame:
+    keys = F.broadcast(repeats)
+    unique = records.join(keys, RECORD_KEY, "left_anti")
+    repeated = records.join(keys, RECORD_KEY, "left_semi").distinct()
+    return unique.unionByName(repeated)
+
+
 def distinct_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_REPEATS) -> DataFrame:
     """Raw records, one row per (partition, offset), without shuffling whole payloads.
 
@@ -51,19 +68,30 @@ def distinct_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST
     the records are returned as they are, and with too many a plain DISTINCT
     is used.
     """
-    repeats = (records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
-               .filter(F.col("_n") > 1).select(*RECORD_KEY).persist())
-    n = repeats.limit(max_broadcast_keys + 1).count()
-    if n == 0:
+    repeats, n = _repeated_keys(records, max_broadcast_keys)
+    if n == 0 or n > max_broadcast_keys:
         repeats.unpersist()
-        return records
+        return records if n == 0 else records.distinct()
+    return _drop_repeats(records, repeats)
+
+
+def parsed_narrow(records: DataFrame, *columns: str, max_broadcast_keys: int = MAX_BROADCAST_REPEATS) -> DataFrame:
+    """Parsed records, one per (partition, offset), carrying the key and ``columns`` only.
+
+    Copies are dropped on the raw records by key (see :func:`distinct_records`);
+    when there are too many repeated keys to broadcast, the narrow parsed
+    projection is de-duplicated instead, so payloads are never shuffled.
+    """
+    repeats, n = _repeated_keys(records, max_broadcast_keys)
     if n > max_broadcast_keys:
         repeats.unpersist()
-        return records.distinct()
-    keys = F.broadcast(repeats)
-    unique = records.join(keys, RECORD_KEY, "left_anti")
-    repeated = records.join(keys, RECORD_KEY, "left_semi").distinct()
-    return unique.unionByName(repeated)
+        return one_per_record(parse_logs(records, dedupe=False).select(*RECORD_KEY, *columns))
+    if n == 0:
+        repeats.unpersist()
+        base = records
+    else:
+        base = _drop_repeats(records, repeats)
+    return parse_logs(base, dedupe=False).select(*RECORD_KEY, *columns)
 
 
 def decode_payload(records: DataFrame, *, dedupe: bool = True) -> DataFrame:

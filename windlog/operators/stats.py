@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from windlog import config
 from windlog.functions import metrics, text
-from windlog.operators.ingest import one_per_record, parse_logs
+from windlog.operators.ingest import one_per_record, parse_logs, parsed_narrow
 from windlog.schemas import ARRIVAL_ORDER, LOG_FIELD_NAMES, RECORD_KEY
 
 
 def narrow_events(records: DataFrame, *columns: str) -> DataFrame:
-    """One row per record carrying only ``columns`` of the parsed event.
+    """One row per record carrying only the key and ``columns`` of the parsed event.
 
-    Payloads are parsed where they lie and only the key plus the requested
-    columns cross the shuffle that drops copies.
+    Copies are dropped by key before parsing; payloads never cross a shuffle.
     """
-    parsed = parse_logs(records, dedupe=False)
-    return one_per_record(parsed.select(*RECORD_KEY, *columns))
+    return parsed_narrow(records, *columns)
 
 
 def total_events(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from windlog import config
 from windlog.functions.time import window_text
-from windlog.operators.ingest import one_per_record, parse_logs
+from windlog.operators.ingest import parsed_narrow
 
 
 def _windowed(df: DataFrame, window: str, watermark: str | None) -> DataFrame:
@@ -57,18 +57,14 @@ def batch_window_counts(records: DataFrame, *, count_col: str, level: str | None
                         window: str = config.WINDOW) -> DataFrame:
     """Window counts over a landed record table, each (partition, offset) once.
 
-    Records are parsed where they lie; only the narrow key, time, service and
-    level are shuffled to drop copies, and the count is combined map-side.
+    Copies are dropped by key before parsing, so only keys cross a shuffle
+    besides the map-side combined counts.
     """
-    parsed = parse_logs(records, dedupe=False).filter(F.col("event_time").isNotNull())
-    if level is not None:
-        parsed = parsed.filter(F.col("level") == F.lit(level))
-    narrow = one_per_record(parsed.select("partition", "offset", "event_time", "service", "level"))
-    return window_counts(narrow, count_col=count_col, level=None, window=window, watermark=None)
+    parsed = parsed_narrow(records, "event_time", "service", "level")
+    return window_counts(parsed, count_col=count_col, level=level, window=window, watermark=None)
 
 
 def batch_combined_counts(records: DataFrame, *, level: str = config.ERROR_LEVEL,
                           window: str = config.WINDOW) -> DataFrame:
-    parsed = parse_logs(records, dedupe=False).filter(F.col("event_time").isNotNull())
-    narrow = one_per_record(parsed.select("partition", "offset", "event_time", "service", "level"))
-    return combined_counts(narrow, level=level, window=window, watermark=None)
+    parsed = parsed_narrow(records, "event_time", "service", "level")
+    return combined_counts(parsed, level=level, window=window, watermark=None)
