@@ -146,3 +146,14 @@ def test_empty_batch_writes_nothing(spark, scratch):
     sink(empty, 0)
     assert stores.read("error_count").count() == 0
     assert not os.path.exists(scratch + "/stores")
+
+
+def test_job_ends_when_either_query_ends(spark, scratch):
+    _land(spark, scratch + "/in", GOLDEN[:2])
+    stores = CountStores(spark, scratch + "/stores", block_size=1)
+    s = LC.LiveSettings(trigger={"processingTime": "1 second"}, state_partitions=2)
+    queries = LC.start_live_job(_stream(spark, scratch + "/in"), stores, s)
+    queries[0].processAllAvailable()
+    queries[0].stop()
+    LC.await_live_job(spark, queries, timeout_s=60)
+    assert not any(q.isActive for q in queries)

@@ -52,7 +52,8 @@ def recent_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record: total, counts by service and level, recent feed, error rate and alarm."""
     pairs = stats.narrow_events(_records(spark, tables_dir), "service", "level").groupBy("service", "level").count()
-    pairs = pairs.withColumnRenamed("count", "event_count")
+    # One row per distinct (service, level): small, and read by three parts of the record.
+    pairs = pairs.withColumnRenamed("count", "event_count").cache()
     return stats.snapshot(pairs, stats.recent_logs(_records(spark, tables_dir, spread=False)))
 
 

@@ -120,6 +120,25 @@ def start_combined(records: DataFrame, stores: CountStores, index_name: str = "c
     return _start(counts, stores, index_name, "combined_counts", s)
 
 
+def await_live_job(spark: SparkSession, queries: list, timeout_s: float | None = None) -> None:
+    """Block until one of the job's queries ends, then stop the others: the job ends as a whole.
+
+    A query that failed re-raises its error here.
+    """
+    if timeout_s is None:
+        spark.streams.awaitAnyTermination()
+    else:
+        spark.streams.awaitAnyTermination(timeout_s)
+    ended = [q for q in queries if not q.isActive]
+    for q in queries:
+        if q.isActive:
+            q.stop()
+    spark.streams.resetTerminated()
+    for q in ended:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def run_until_caught_up(spark: SparkSession, queries: list) -> None:
     """Wait for queries started with an ``availableNow`` trigger; raise if one failed."""
     for q in queries:
