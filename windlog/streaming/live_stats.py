@@ -16,7 +16,7 @@ from windlog.operators import stats
 from windlog.operators.ingest import parse_logs
 from windlog.schemas import ARRIVAL_ORDER, LOG_FIELD_NAMES
 from windlog.streaming import state_partitions
-from windlog.streaming.dedupe import drop_redelivered
+from windlog.streaming.dedupe import REDELIVERY_DELAY, drop_redelivered
 
 
 class SnapshotStore:
@@ -31,7 +31,7 @@ class SnapshotStore:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
 
-    def latest(self, schema=None) -> DataFrame | None:
+    def latest(self) -> DataFrame | None:
         from windlog.sources.results import path_exists
         if not path_exists(self.spark, self.path):
             return None
@@ -40,16 +40,16 @@ class SnapshotStore:
         return df.filter(F.col("batch_id") == newest).drop("batch_id")
 
 
-def _events(records: DataFrame, delay: str) -> DataFrame:
+def _events(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
     return parse_logs(drop_redelivered(records, delay), dedupe=False)
 
 
-def running_pair_counts(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def running_pair_counts(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
     """A complete-mode aggregate of events per (service, level)."""
     return _events(records, delay).groupBy("service", "level").agg(F.count(F.lit(1)).alias("event_count"))
 
 
-def running_totals(records: DataFrame, delay: str = "10 minutes", level: str = config.ERROR_LEVEL) -> DataFrame:
+def running_totals(records: DataFrame, delay: str = REDELIVERY_DELAY, level: str = config.ERROR_LEVEL) -> DataFrame:
     """A complete-mode one-row aggregate: total records and errors so far."""
     return _events(records, delay).agg(F.count(F.lit(1)).alias("total"),
                                        F.count_if(F.col("level") == F.lit(level)).alias("errors"))
