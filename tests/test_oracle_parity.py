@@ -1,7 +1,10 @@
 """Every batch job with a DuckDB statement returns the same rows as that statement."""
 
+import os
+
 import pytest
 
+from tests.conftest import data_root
 from tests.frames import diff, duck, spark_rows
 from windlog.plans import dashboard, lake, logs, requests, stats, stores
 
@@ -26,3 +29,14 @@ def test_matches_duckdb(spark, sf001, mod, fn, sql):
     got = spark_rows(getattr(mod, fn)(spark, sf001))
     want = duck(sf001).execute(getattr(mod, sql)).df()
     assert diff(got, want) is None, diff(got, want)
+
+
+@pytest.mark.parametrize("mod,fn,sql", _pairs())
+def test_matches_duckdb_on_odd_tables(spark, mod, fn, sql):
+    """The same on the copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = data_root() + "/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    got = spark_rows(getattr(mod, fn)(spark, odd))
+    want = duck(odd).execute(getattr(mod, sql)).df()
+    assert diff(got, want) is None, diff(got, want)
