@@ -38,3 +38,11 @@ def test_publish_round_trip(spark, sf0001):
     orig = logs.parse_logs(spark, sf0001).filter("event_time is not null").select(back.columns)
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
     assert pub.filter("key is not null").count() == 0
+
+
+def test_kafka_options():
+    from windlog.sources import topic
+    src = topic.kafka_source_options("b:9092", min_partitions=48)
+    assert src == {"kafka.bootstrap.servers": "b:9092", "subscribe": "service-logs", "startingOffsets": "latest",
+                   "failOnDataLoss": "false", "minPartitions": "48"}
+    assert topic.kafka_sink_options("b:9092")["kafka.acks"] == "all"

@@ -15,10 +15,18 @@ from windlog.schemas import RAW_RECORD
 TOPIC = "service-logs"
 
 
-def kafka_source_options(brokers: str, topic: str = TOPIC, starting: str = "latest") -> dict:
-    """Options that subscribe to one topic and tolerate lost offsets."""
-    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting,
+def kafka_source_options(brokers: str, topic: str = TOPIC, starting: str = "latest",
+                         min_partitions: int | None = None) -> dict:
+    """Options that subscribe to one topic and tolerate lost offsets.
+
+    ``min_partitions`` splits large topic partitions into more Spark tasks, so
+    parsing a micro-batch is not limited by the topic's partition count.
+    """
+    opts = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting,
             "failOnDataLoss": "false"}
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
+    return opts
 
 
 def kafka_sink_options(brokers: str, topic: str = TOPIC) -> dict:
@@ -26,9 +34,11 @@ def kafka_sink_options(brokers: str, topic: str = TOPIC) -> dict:
     return {"kafka.bootstrap.servers": brokers, "topic": topic, "kafka.acks": "all"}
 
 
-def read_kafka_stream(spark: SparkSession, brokers: str, topic: str = TOPIC) -> DataFrame:
+def read_kafka_stream(spark: SparkSession, brokers: str, topic: str = TOPIC,
+                      min_partitions: int | None = None) -> DataFrame:
     """The topic as a stream of raw records: partition, offset, broker_ts, value."""
-    raw = spark.readStream.format("kafka").options(**kafka_source_options(brokers, topic)).load()
+    opts = kafka_source_options(brokers, topic, min_partitions=min_partitions)
+    raw = spark.readStream.format("kafka").options(**opts).load()
     return raw.select("partition", "offset", F.col("timestamp").alias("broker_ts"), "value")
 
 
