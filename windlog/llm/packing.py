@@ -21,7 +21,7 @@ from windlog.llm.tokens import encoder
 
 DIMENSIONS, CURVE_BITS = 4, 12
 #: Texts are encoded in groups of about this many rows, so a worker holds few ids at once.
-ROWS = 1000
+ROWS = 3000
 _SEQUENCES_BITS = 40
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,9 @@ REMEMBERED = 1_500_000
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
 _PLAIN[[9, 10, 11, 12, 13]] = 32
+#: Bytes of combining accents and of special tokens.
+_ODD = np.zeros(256, bool)
+_ODD[[0xCC, 0xCD, ord("|")]] = True
 
 
 class WordEncoder:
@@ -43,11 +48,13 @@ class WordEncoder:
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[str]) -> list[np.ndarray]:
-        plain = [w.isascii() and w.isalpha() for w in words]
-        rest = iter(self._whole([w for w, p in zip(words, plain, strict=True) if not p]))
-        spell = self.tokenizer.model.tokenize
-        return [np.array([t.id for t in spell(w)], self.dtype) if p else next(rest) for w, p in zip(words, plain, strict=True)]
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in order, and how many each word has."""
+        plain = np.fromiter((w.isascii() and w.isalpha() for w in words), bool, len(words))
+        spell, encode = self.tokenizer.model.tokenize, self.tokenizer.encode_batch_fast
+        rest = iter(encode([w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False))
+        ids = [[t.id for t in spell(w)] if p else next(rest).ids for w, p in zip(words, plain, strict=True)]
+        return np.fromiter(chain.from_iterable(ids), self.dtype), np.fromiter(map(len, ids), np.int64, len(ids))
 
     def _known(self, words: list[str]) -> np.ndarray:
         """Positions of the words in the memory, after adding the new ones."""
@@ -55,30 +62,28 @@ class WordEncoder:
             self._forget()
         new = [w for w in words if w not in self.index]
         if new:
-            ids = self._word_ids(new)
-            flat = np.concatenate(ids)
+            flat, sizes = self._word_ids(new)
             while self.used + len(flat) > len(self.flat):
                 self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
             self.flat[self.used:self.used + len(flat)] = flat
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
-            self.ends = np.concatenate([self.ends, self.used + np.cumsum([len(x) for x in ids])])
+            self.ends = np.concatenate([self.ends, self.used + np.cumsum(sizes)])
             self.used += len(flat)
-        return np.fromiter((self.index[w] for w in words), np.int64, len(words))
+        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and how many each text has; a null text has none."""
         data, offsets = byte_view(texts)
         low = offsets[0]
         raw = data[low:offsets[-1]]
-        odd = np.concatenate([[0], np.cumsum((raw == 0xCC) | (raw == 0xCD) | (raw == ord("|")))])
-        odd = np.diff(odd[offsets - low]) > 0 if self.by_word else np.ones(len(texts), bool)
+        odd = np.diff(np.searchsorted(np.flatnonzero(_ODD[raw]), offsets - low)) > 0 if self.by_word else np.ones(len(texts), bool)
         folded = pa.LargeStringArray.from_buffers(
             len(texts), pa.py_buffer((offsets - low).astype(np.int64)), pa.py_buffer(_PLAIN[raw]))
         folded = pc.if_else(pa.array(odd), "", folded)
         spaced = pc.replace_substring_regex(folded, "([a-zß-öø-ÿ])([.,!?%#*&$]+)", r"\1 \2")
         lists = pc.split_pattern(spaced, " ")
         words = lists.flatten().dictionary_encode()
-        at = self._known(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        at = self._known(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.flat[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
@@ -94,5 +99,6 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
-    """One encoder for each worker and vocabulary file."""
+    """One encoder for each worker and vocabulary file. Spark runs a worker for each core, so it gets one thread."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
