@@ -9,8 +9,9 @@ each posting list they share. Only pairs that may reach the match threshold are
 - skip: the longer lists are never merged; their collisions are counted by comparing two signatures.
 
 Retained pairs are confirmed on the full shingle sets. Documents with equal sets are one node throughout. In a
-list, nodes are first compared with the one node that shares most; then only nodes that are still in different
-components meet, so a large group of near-copies costs about one comparison for each member.
+list, nodes are first compared with the one node that shares most. Nodes whose lists still hold different components
+then meet in blocks, inside a task, which returns only the links that join components. No list of pairs is made that
+grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from windlog.llm.blocks import Forest, block_pairs, runs
 from windlog.llm.components import connected_components
 from windlog.llm.staging import documents_of, staged
 from windlog.llm.words import TextSlice, distinct_within, mix, slices, windows
@@ -29,6 +31,8 @@ COORDINATES = 48
 #: Fewest equal coordinates of a retained pair. At a similarity of 0.85, about 41 of 48 are equal; fewer than 30
 #: are in about one pair of 100,000.
 MATCHES = 30
+#: Nodes in a block of a cluster.
+BLOCK = 256
 
 _SEEDS = np.random.default_rng(48).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -111,6 +115,32 @@ def _prefix_lists(nodes: DataFrame) -> DataFrame:
     ).select("node", "shared", F.col("kept.list").alias("list"))
 
 
+def _joiner(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between components within each piece of work, as few as join what all of them would join."""
+    def links_of(rows: pa.Table) -> pa.RecordBatch:
+        nodes, pair = rows.column("node").to_numpy(), rows.column("pair")[0].as_py()
+        block, signatures = rows.column("block").to_numpy(), np.vstack(rows.column("signature").to_numpy())
+        _, component = np.unique(rows.column("component").to_numpy(), return_inverse=True)
+        sets = [x for part in slices(rows.column("text").combine_chunks()) for shingles, counts in [shingle_sets(part, width)]
+                for x in np.split(shingles, np.cumsum(counts)[:-1])]
+        sizes, forest, links = np.array([len(x) for x in sets]), Forest(len(nodes)), []
+        right = np.flatnonzero(block == pair["j"])
+        for x in np.flatnonzero(block == pair["i"]):
+            others = right[(component[right] != component[x]) & ((signatures[right] == signatures[x]).sum(axis=1) >= MATCHES)]
+            for y in others[100 * np.minimum(sizes[others], sizes[x]) >= percent * np.maximum(sizes[others], sizes[x])].tolist():
+                if forest.find(component[x]) != forest.find(component[y]):
+                    both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                    if 100 * both >= percent * (sizes[x] + sizes[y] - both):
+                        forest.join(component[x], component[y])
+                        links.append((nodes[x], nodes[y]))
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(links_of, runs(batches, "work"))
+    return link
+
+
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -154,9 +184,14 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
         "list", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("list").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     apart = staged(placed.join(split.select(F.col("list").alias("of")), F.col("list") == F.col("of")).drop("of"), "apart")
-    other = apart.select(*(F.col(c).alias(f"{c}_b") for c in apart.columns))
-    more = linked(apart.join(other, (F.col("list") == F.col("list_b")) & (F.col("component") < F.col("component_b"))).select(
-        F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
+    # Nodes that share a list, directly or over others, form a cluster; links can only be inside one.
+    heads = apart.groupBy("list").agg(F.min("node").alias("head")).withColumnRenamed("list", "of")
+    clusters = connected_components(apart.join(heads, F.col("list") == F.col("of")).select(F.col("node").alias("a"), F.col("head").alias("b")))
+    clusters = clusters.select(F.col("node").alias("member"), F.col("component").alias("cluster"))
+    members = apart.select("node", "component").distinct().join(clusters, F.col("node") == F.col("member")).drop("member")
+    work = block_pairs(members, "cluster", "node", BLOCK).withColumnRenamed("node", "id").join(texts, F.col("id") == F.col("node"))
+    more = staged(work.select("node", "component", "block", "pair", "work", "signature", "text").repartition("work").sortWithinPartitions("work")
+                  .mapInArrow(_joiner(width, percent), "a long, b long"), "joined")
     found = connected_components(links.unionByName(more)).withColumnRenamed("node", "member")
 
     groups = nodes.join(found, F.col("node") == F.col("member"), "left").select(

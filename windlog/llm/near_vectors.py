@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from windlog.llm.blocks import Forest, block_pairs, runs
 from windlog.llm.components import connected_components
 from windlog.llm.staging import staged
 
@@ -51,24 +52,6 @@ def _coder(bits: int, tables: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return code
 
 
-def _forest(a: np.ndarray, b: np.ndarray, n: int) -> list[tuple[int, int]]:
-    """Links that join the same nodes as all the given ones, without a cycle."""
-    root = list(range(n))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        p, q = find(x), find(y)
-        if p != q:
-            root[max(p, q)] = min(p, q)
-            kept.append((x, y))
-    return kept
-
-
 def _linker(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links inside each run of rows with an equal ``work`` value; rows arrive sorted by it."""
     def links_of(rows: pa.Table) -> pa.RecordBatch:
@@ -85,24 +68,15 @@ def _linker(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         a, b = a[first], b[first]
         counts = np.bincount(np.concatenate([a, b]), minlength=len(ids))
         some = np.flatnonzero(counts)
-        forest = np.array(_forest(a, b, len(ids)), np.int64).reshape(-1, 2)
+        sets = Forest(len(ids))
+        forest = np.array([link for link in zip(a.tolist(), b.tolist(), strict=True) if sets.join(*link)], np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([ids[some], ids[forest[:, 0]]])),
             pa.array(np.concatenate([ids[some], ids[forest[:, 1]]])),
             pa.array(np.concatenate([counts[some], np.zeros(len(forest), np.int64)]))], ["a", "b", "n"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if rest is None else pa.concat_tables([rest, rows])
-            work = rows.column("work").to_numpy()
-            cuts = np.flatnonzero(np.diff(work)) + 1
-            for start, end in zip(np.append(0, cuts[:-1]), cuts, strict=True) if len(cuts) else ():
-                yield links_of(rows.slice(start, end - start).combine_chunks())
-            rest = rows.slice(cuts[-1] if len(cuts) else 0)
-        if rest is not None and len(rest):
-            yield links_of(rest.combine_chunks())
+        return map(links_of, runs(batches, "work"))
     return link
 
 
@@ -124,14 +98,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, bits: int = BITS, tab
     bucket = F.xxhash64("label", F.size("unit"), "table", "code")
     posts = coded.select("vec_id", "label", "unit", F.posexplode("codes").alias("table", "code")).select(
         "vec_id", "table", bucket.alias("bucket"))
-    blocks = posts.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n"))
-    shared = posts.join(blocks.where("n > 1").withColumnRenamed("bucket", "of"), F.col("bucket") == F.col("of"))
-    #: A row takes part in the pairs of its own block with every block.
-    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1),
-                        lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j")))
-    work = shared.withColumn("block", own).select("vec_id", "table", "bucket", "block", F.explode(pairs).alias("pair")).select(
-        F.col("vec_id").alias("id"), "table", "block", "pair", F.xxhash64("bucket", "pair").alias("work"))
+    work = block_pairs(posts, "bucket", "vec_id", BLOCK).withColumnRenamed("vec_id", "id")
     rows = coded.join(work, F.col("vec_id") == F.col("id")).select("vec_id", "table", "block", "pair", "work", "codes", "unit")
     links = staged(rows.repartition("work").sortWithinPartitions("work").mapInArrow(
         _linker(cosine), "a long, b long, n long"), "vector-links")
