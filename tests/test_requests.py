@@ -8,12 +8,12 @@ from windlog.operators import scenarios as S
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0, 700000, tzinfo=dt.timezone.utc)
 CATALOG = [  # A small made-up catalog in the shape of the real one.
-    ("auth-service", 0, "login", "INFO", "User login successful", 200, 50, 200),
-    ("auth-service", 1, "failed-login", "WARN", "Multiple failed login attempts", 401, 100, 500),
-    ("auth-service", 2, "db-timeout", "ERROR", "Connection timeout to database", 500, 3000, 5000),
-    ("payment-service", 0, "process", "INFO", "Payment processed successfully", 200, 100, 300),
-    ("payment-service", 1, "refund", "INFO", "Refund initiated", 200, 150, 400),
-    ("api-gateway", 0, "route", "INFO", "Request routed successfully", 200, 20, 100),
+    ("harbour-log", 0, "login", "INFO", "Berth was assigned", 200, 50, 200),
+    ("harbour-log", 1, "failed-login", "WARN", "Crane is slow to answer", 401, 100, 500),
+    ("harbour-log", 2, "db-timeout", "ERROR", "Pilot boat did not reply", 500, 3000, 5000),
+    ("parcel-desk", 0, "process", "INFO", "Parcel was weighed", 200, 100, 300),
+    ("parcel-desk", 1, "refund", "INFO", "Parcel was sent back", 200, 150, 400),
+    ("tide-gauge", 0, "route", "INFO", "Water level was read", 200, 20, 100),
 ]
 
 
@@ -23,11 +23,11 @@ def _catalog(spark):
 
 
 def _requests(spark):
-    rows = [(1, "auth-service", "login", None), (2, "auth-service", "login", -3), (3, "auth-service", "login", 0),
-            (4, "auth-service", "db-timeout", 50), (5, "api-gateway", "route", 5000),
-            (6, "payment-service", None, 20), (7, "payment-service", "", 20), (8, None, "login", 1),
-            (9, "", "login", 1), (10, "billing", "login", 1), (11, "auth-service", "refund", 1),
-            (12, "Auth-Service", "login", 1), (13, " auth-service", "login", 1)]
+    rows = [(1, "harbour-log", "login", None), (2, "harbour-log", "login", -3), (3, "harbour-log", "login", 0),
+            (4, "harbour-log", "db-timeout", 50), (5, "tide-gauge", "route", 5000),
+            (6, "parcel-desk", None, 20), (7, "parcel-desk", "", 20), (8, None, "login", 1),
+            (9, "", "login", 1), (10, "billing", "login", 1), (11, "harbour-log", "refund", 1),
+            (12, "Harbour-Log", "login", 1), (13, " harbour-log", "login", 1)]
     return spark.createDataFrame([(i, T0, s, a, c) for i, s, a, c in rows],
                                  "request_id long, requested_at timestamp, service string, action string, count int")
 
@@ -69,7 +69,7 @@ def test_messages_parse_back(spark):
 def test_service_listing(spark):
     out = {r.service: [(a.action, a.level, a.label) for a in r.actions]
            for r in S.service_listing(_catalog(spark)).collect()}
-    assert [a[0] for a in out["auth-service"]] == ["login", "failed-login", "db-timeout"]
+    assert [a[0] for a in out["harbour-log"]] == ["login", "failed-login", "db-timeout"]
 
 
 def test_synthetic_logs_shares_and_repeatability(spark):
@@ -79,7 +79,7 @@ def test_synthetic_logs_shares_and_repeatability(spark):
     assert a.count() == n
     shares = {r.service: r["count"] / n for r in a.groupBy("service").count().collect()}
     assert all(abs(s - 1 / 3) < 0.01 for s in shares.values())
-    auth = a.filter("service = 'auth-service'")
+    auth = a.filter("service = 'harbour-log'")
     m = auth.count()
     levels = {r.level: r["count"] / m for r in auth.groupBy("level").count().collect()}
     assert abs(levels["INFO"] - 60 / 100) < 0.015 and abs(levels["ERROR"] - 15 / 100) < 0.015

@@ -15,6 +15,8 @@ from windlog.schemas import INT_FIELDS, LOG_FIELDS, STRING_FIELDS
 # Variant type names of JSON integers, narrowest first.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+_END = "end of payload"
+
 
 def decode_text(value: Column) -> Column:
     """Binary payload as UTF-8 text, byte for byte; NULL stays NULL."""
@@ -22,14 +24,19 @@ def decode_text(value: Column) -> Column:
 
 
 def parse_variant(json_str: Column) -> Column:
-    """JSON text as a VARIANT, or NULL when the text is not valid JSON.
+    """JSON text as a VARIANT, or NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first of two elements of a list: if
+    anything comes after the value, the second one isn't where it belongs.
 
     The expression is marked non-deterministic (an always-true test of the
     task's partition id) so that Catalyst does not push a predicate on a
     parsed field below the projection that parses: pushed down, the predicate
     would parse every payload a second time, in the scan's tasks.
     """
-    return F.when(F.spark_partition_id() >= F.lit(0), F.try_parse_json(json_str))
+    pair = F.concat(F.lit("["), json_str, F.lit(f', "{_END}"]'))
+    parsed = F.when(F.spark_partition_id() >= F.lit(0), F.try_parse_json(pair))
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _member(v: Column, name: str) -> Column:

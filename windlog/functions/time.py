@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time with optional fraction and optional Z or +hh:mm / -hh:mm offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Stored window bounds as text: milliseconds and a literal Z (session time zone is UTC).
 WINDOW_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"

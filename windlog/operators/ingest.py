@@ -14,6 +14,7 @@ from windlog import config
 from windlog.functions import json as J
 from windlog.functions.time import event_time
 from windlog.schemas import LOG_FIELD_NAMES, RECORD_KEY
+from windlog.session import new_run_dir
 
 RECORD_META = ["partition", "offset", "broker_ts"]
 PARSED_COLUMNS = RECORD_META + LOG_FIELD_NAMES + ["event_time"]
@@ -42,12 +43,16 @@ MAX_BROADCAST_REPEATS = 1_000_000
 
 
 def _repeated_keys(records: DataFrame, max_keys: int):
-    """Keys that occur more than once, kept in memory, and their count (capped at max_keys + 1).
+    """Keys that occur more than once, written to a folder of this run, and their count (capped at max_keys + 1).
 
-    Only the key columns are scanned and shuffled.
+    Only the key columns are scanned and shuffled. They are not cached: a cached frame would be reused by a later
+    job over the same path, after the topic has grown.
     """
-    repeats = (records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
-               .filter(F.col("_n") > 1).select(*RECORD_KEY).persist())
+    keys = (records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > 1).select(*RECORD_KEY))
+    path = new_run_dir(records.sparkSession, "repeated-keys")
+    keys.write.parquet(path)
+    repeats = records.sparkSession.read.schema(keys.schema).parquet(path)
     return repeats, repeats.limit(max_keys + 1).count()
 
 
@@ -64,13 +69,12 @@ def distinct_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST
     Only keys are shuffled to find those that occur more than once. Records
     with a unique key then pass where they lie; only the repeated ones are
     de-duplicated. The repeated-key set is broadcast when a bounded count
-    shows it small, and is kept in memory while the job runs; with no repeats
+    shows it small; with no repeats
     the records are returned as they are, and with too many a plain DISTINCT
     is used.
     """
     repeats, n = _repeated_keys(records, max_broadcast_keys)
     if n == 0 or n > max_broadcast_keys:
-        repeats.unpersist()
         return records if n == 0 else records.distinct()
     return _drop_repeats(records, repeats)
 
@@ -84,10 +88,8 @@ def parsed_narrow(records: DataFrame, *columns: str, max_broadcast_keys: int = M
     """
     repeats, n = _repeated_keys(records, max_broadcast_keys)
     if n > max_broadcast_keys:
-        repeats.unpersist()
         return one_per_record(parse_logs(records, dedupe=False).select(*RECORD_KEY, *columns))
     if n == 0:
-        repeats.unpersist()
         base = records
     else:
         base = _drop_repeats(records, repeats)

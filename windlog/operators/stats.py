@@ -102,10 +102,10 @@ def snapshot(pair_counts: DataFrame, recent: DataFrame, level: str = config.ERRO
     distinct pair, so each part below aggregates a small frame. A NULL
     service or level is keyed '(null)' since map keys cannot be NULL.
     """
-    by_service = (pair_counts.groupBy("service").agg(F.sum("event_count").alias("n"))
-                  .agg(F.map_from_entries(F.collect_list(F.struct(_labelled("service"), F.col("n")))).alias("m")))
-    by_level = (pair_counts.groupBy("level").agg(F.sum("event_count").alias("n"))
-                .agg(F.map_from_entries(F.collect_list(F.struct(_labelled("level"), F.col("n")))).alias("m")))
+    by_service = (pair_counts.groupBy(_labelled("service").alias("service")).agg(F.sum("event_count").alias("n"))
+                  .agg(F.map_from_entries(F.collect_list(F.struct("service", "n"))).alias("m")))
+    by_level = (pair_counts.groupBy(_labelled("level").alias("level")).agg(F.sum("event_count").alias("n"))
+                .agg(F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("m")))
     feed = recent.agg(F.sort_array(F.collect_list(F.struct("rank", F.struct(*LOG_FIELD_NAMES).alias("e"))))
                       .alias("items")).select(F.transform("items", lambda x: x["e"]).alias("feed"))
     totals = pair_counts.agg(F.coalesce(F.sum("event_count"), F.lit(0)).cast("long").alias("total"),

@@ -24,8 +24,11 @@ def _registered(spark: SparkSession, tables_dir: str) -> str:
     backfill_lake(spark, tables_dir, location)
     current = lake.table_location(spark, lake.DATABASE, lake.TABLE)
     if current is not None and current.rstrip("/") != location and not current.endswith(location):
-        # A table from an earlier archive: dropping an external table keeps its files.
-        spark.sql(f"DROP TABLE `{lake.DATABASE}`.`{lake.TABLE}`")
+        kind = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{lake.DATABASE}`.`{lake.TABLE}`").collect()}["Type"]
+        if kind != "EXTERNAL":
+            raise ValueError(f"{lake.DATABASE}.{lake.TABLE} is a {kind.lower()} table of another owner")
+        # A table over an earlier archive moves to the new one; no table or file is removed.
+        spark.sql(f"ALTER TABLE `{lake.DATABASE}`.`{lake.TABLE}` SET LOCATION '{location}'")
     name = lake.register_log_table(spark, location)
     lake.register_log_table(spark, location)
     return name

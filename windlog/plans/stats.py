@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windlog.operators import stats
 from windlog.plans.sql import utc_wall, with_parsed
-from windlog.session import prepare
+from windlog.session import new_run_dir, prepare
 from windlog.sources import tables
 
 
@@ -52,8 +52,11 @@ def recent_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record: total, counts by service and level, recent feed, error rate and alarm."""
     pairs = stats.narrow_events(_records(spark, tables_dir), "service", "level").groupBy("service", "level").count()
-    # One row per distinct (service, level): small, and read by three parts of the record.
-    pairs = pairs.withColumnRenamed("count", "event_count").cache()
+    # One row per distinct (service, level): small, and read by three parts of the record. It is written to a folder of
+    # this run, as a cached frame would be reused after the topic has grown.
+    path = new_run_dir(spark, "pair-counts")
+    pairs.withColumnRenamed("count", "event_count").write.parquet(path)
+    pairs = spark.read.parquet(path)
     return stats.snapshot(pairs, stats.recent_logs(_records(spark, tables_dir, spread=False)))
 
 

@@ -33,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "windlog",
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC: window bounds are printed with a literal Z."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object that repeats a key stays an object; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -1,8 +1,9 @@
 """Drop re-delivered records from a stream without unbounded state.
 
-A record is one (partition, offset). Streaming deduplication keeps each key
-in state until the stream's watermark passes it, so state stays bounded by
-the watermark delay instead of growing with the topic.
+A record is one (partition, offset). By default every key stays in state, so a
+record is never lost, however late its topic partition arrives. With a delay,
+keys leave the state once the watermark passes them, which bounds it, and
+records older than the watermark are dropped.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from windlog.schemas import RECORD_KEY
 
-# How long after its arrival a record may be delivered again.
-REDELIVERY_DELAY = "10 minutes"
+# How long after its arrival a record may be delivered again; None is any time, and keeps every record.
+REDELIVERY_DELAY: str | None = None
 
 
-def drop_redelivered(records: DataFrame, delay: str = REDELIVERY_DELAY, time_col: str = "broker_ts",
+def drop_redelivered(records: DataFrame, delay: str | None = REDELIVERY_DELAY, time_col: str = "broker_ts",
                      watermarked: bool = False) -> DataFrame:
     """Keep the first delivery of each (partition, offset).
 
@@ -23,6 +24,8 @@ def drop_redelivered(records: DataFrame, delay: str = REDELIVERY_DELAY, time_col
     when the frame already carries the query's one watermark (a query may not
     redefine its watermark).
     """
+    if not watermarked and delay is None:
+        return records.dropDuplicates(RECORD_KEY)
     if not watermarked:
         records = records.withWatermark(time_col, delay)
     return records.dropDuplicatesWithinWatermark(RECORD_KEY)

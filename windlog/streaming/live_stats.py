@@ -40,16 +40,16 @@ class SnapshotStore:
         return df.filter(F.col("batch_id") == newest).drop("batch_id")
 
 
-def _events(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
+def _events(records: DataFrame, delay: str | None = REDELIVERY_DELAY) -> DataFrame:
     return parse_logs(drop_redelivered(records, delay), dedupe=False)
 
 
-def running_pair_counts(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
+def running_pair_counts(records: DataFrame, delay: str | None = REDELIVERY_DELAY) -> DataFrame:
     """A complete-mode aggregate of events per (service, level)."""
     return _events(records, delay).groupBy("service", "level").agg(F.count(F.lit(1)).alias("event_count"))
 
 
-def running_totals(records: DataFrame, delay: str = REDELIVERY_DELAY, level: str = config.ERROR_LEVEL) -> DataFrame:
+def running_totals(records: DataFrame, delay: str | None = REDELIVERY_DELAY, level: str = config.ERROR_LEVEL) -> DataFrame:
     """A complete-mode one-row aggregate: total records and errors so far."""
     return _events(records, delay).agg(F.count(F.lit(1)).alias("total"),
                                        F.count_if(F.col("level") == F.lit(level)).alias("errors"))
