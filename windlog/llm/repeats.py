@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from windlog.llm.staging import documents_of, staged
 from windlog.llm.words import TextSlice, byte_view, mix, slices
@@ -108,10 +108,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     mixed = staged(mixed.join(kinds, same).select("doc_id", "start", "windows", "run", "n", "doc"), "mixed-runs")
     chosen = mixed.where("doc_id = doc").groupBy("doc_id", "run", "windows").agg(F.min("start").alias("start")).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = staged(documents.join(chosen, F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs").mapInArrow(
-        _spread, "doc_id long, start long, window long"), "windows")
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select(F.col("window").alias("of"))
-    spans = windows.join(twice, F.col("window") == F.col("of")).select("doc_id", "start", F.lit(1).cast("long").alias("windows")).unionByName(
+    windows = documents.join(chosen, F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs").mapInArrow(
+        _spread, "doc_id long, start long, window long")
+    twice = windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
+    spans = twice.select("doc_id", "start", F.lit(1).cast("long").alias("windows")).unionByName(
         again.where("equal").select("doc_id", "start", "windows")).unionByName(mixed.where("n > 1").select("doc_id", "start", "windows"))
     spans = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     return documents.join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans").mapInArrow(
