@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from windlog.operators import scenarios as S
@@ -88,3 +89,18 @@ def test_synthetic_logs_shares_and_repeatability(spark):
     assert a.exceptAll(b).count() == 0
     first = a.orderBy("row_id").limit(21).collect()
     assert first[0].timestamp == "2026-03-02T00:00:00" and first[20].timestamp == "2026-03-02T00:00:01"
+
+
+def test_failed_publish_leaves_the_counts(spark, scratch):
+    from windlog.plans.requests import publish_events
+    from windlog.sources.topic import LandingTopic
+    cat = _catalog(spark)
+    events = S.expand_requests(S.validate_requests(_requests(spark), cat), cat)
+    counts = scratch + "/counts"
+    publish_events(events, LandingTopic(scratch + "/topic"), counts)
+    n = events.count()
+    with open(scratch + "/file", "w"):  # a topic cannot be written below a file
+        pass
+    with pytest.raises(Exception):
+        publish_events(events, LandingTopic(scratch + "/file/topic"), counts)
+    assert spark.read.parquet(counts).agg(F.sum("event_count")).first()[0] == n

@@ -1,7 +1,9 @@
 """Result stores: batch replacement, empty stores, generations, keyed upserts, prefixes."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from windlog.operators import revisions as R
@@ -78,6 +80,59 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch):
     assert a == b == [("", 4, 2), ("a", 5, 3)]
 
 
+def test_upsert_stream_takes_empty_and_repeated_batches(spark, scratch):
+    from windlog.streaming.live_counts import start_latest_counts
+    batches = [_latest_rows(spark, []), _latest_rows(spark, [(3, 0, "a", 5)]), _latest_rows(spark, [(1, 0, "a", 2), (1, 10, None, 1)])]
+    table = LatestTable(spark, scratch + "/latest")
+    for batch in [*batches, batches[1]]:
+        batch.coalesce(1).write.mode("append").parquet(scratch + "/revisions")
+        stream = spark.readStream.schema(batch.schema).parquet(scratch + "/revisions")
+        start_latest_counts(stream, table, scratch + "/checkpoint", {"availableNow": True}).awaitTermination()
+    assert sorted((r.service or "", r["count"], r.batch_id) for r in table.read().collect()) == [("", 1, 1), ("a", 5, 3)]
+    empty = LatestTable(spark, scratch + "/empty")
+    empty.merge(batches[0])
+    empty.merge(batches[1])
+    assert empty.read().count() == 1
+
+
+def test_live_job_goes_on_after_a_rebuild(spark, scratch):
+    from windlog.plans.stores import rebuild_stores
+    from windlog.streaming import live_counts as LC
+    from tests.builders import event, records
+    seconds = [1, 2, 11, 12, 13, 14, 21]
+    values = [event(t, level="ERROR" if t % 2 else "INFO") for t in seconds]
+    records(spark, values[:4]).coalesce(1).write.parquet(scratch + "/topic")
+    stores = CountStores(spark, scratch + "/stores", block_size=1)
+    rebuild_stores(spark.read.parquet(scratch + "/topic"), stores)
+    records(spark, values[4:], start_offset=4).coalesce(1).write.mode("append").parquet(scratch + "/topic")
+    for _ in range(2):  # the second run finds nothing new
+        stream = spark.readStream.schema(records(spark, []).schema).parquet(scratch + "/topic")
+        LC.run_until_caught_up(spark, LC.start_live_job(stream, stores, LC.LiveSettings(trigger={"availableNow": True}, state_partitions=2)))
+    for column, index, expected in (("request_count", "request-counts", [2, 4, 1]), ("error_count", "error-counts", [1, 2, 1])):
+        current = LC.current_counts(stores.read(column, index_name=index), [column]).orderBy("window_start")
+        assert [r[column] for r in current.collect()] == expected
+
+
+def test_another_block_size_is_refused(spark, scratch):
+    CountStores(spark, scratch + "/s", block_size=1).write_batches(_docs(spark, [(0, 0, "a", 1)]))
+    with pytest.raises(ValueError, match="blocks of 1 batches"):
+        CountStores(spark, scratch + "/s").write_batches(_docs(spark, [(1, 0, "a", 1)]))
+
+
+def test_reset_of_a_store_with_only_a_checkpoint(spark, scratch):
+    stores = CountStores(spark, scratch + "/s")
+    old = stores.checkpoint_dir("error_counts")
+    os.makedirs(old)
+    assert stores.reset() == 1 and stores.checkpoint_dir("error_counts") != old
+
+
+def test_scan_of_a_missing_store(spark, scratch):
+    from windlog.plans.stores import result_scan
+    from windlog.schemas import ERROR_COUNT_DOC
+    rows = result_scan(spark, scratch)
+    assert rows.schema == ERROR_COUNT_DOC and rows.count() == 0
+
+
 def test_reconciliation_law(spark, sf001):
     from windlog.plans.stores import count_reconciliation
     df = count_reconciliation(spark, sf001)

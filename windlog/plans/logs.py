@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windlog import config
 from windlog.operators import ingest, windows
 from windlog.plans.sql import bucket, iso_z, utc_wall, with_parsed
-from windlog.session import prepare
+from windlog.session import new_run_dir, prepare
 from windlog.sources import tables
 
 
@@ -28,9 +28,9 @@ def parse_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be placed in time, with the reason."""
+    """Records that cannot be placed in time, with the reason, written to a table of their own and read back."""
     _, bad = ingest.quarantine_bad_records(_distinct_records(spark, tables_dir), dedupe=False)
-    return bad
+    return tables.stored(bad, f"{new_run_dir(spark, 'quarantine')}/quarantined_records")
 
 
 def event_times(spark: SparkSession, tables_dir: str) -> DataFrame:

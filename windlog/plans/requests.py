@@ -20,8 +20,9 @@ def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each request with its reject reason or effective event count."""
+    """Each request with its reject reason or effective event count; rejected ones also go to their own table."""
     validated, _ = _validated(prepare(spark), tables_dir)
+    S.rejected(validated).write.parquet(f"{new_run_dir(spark, 'requests')}/rejected_requests")
     return validated.select("request_id", "reject_reason", "effective_count")
 
 
@@ -38,6 +39,15 @@ def expand_requests(spark: SparkSession, tables_dir: str, seed: int = SEED) -> D
     return S.expand_requests(validated, catalog, seed)
 
 
+def publish_events(events: DataFrame, landing: topic.LandingTopic, counts_path: str) -> None:
+    """Publish events as messages, then add them to the running counts per (service, level).
+
+    A failed publish raises and leaves the counts as they were. Each publish appends its own counts; readers sum them.
+    """
+    landing.publish(S.as_messages(events), extra_columns=["request_id", "event_no"])
+    events.groupBy("service", "level").agg(F.count("*").alias("event_count")).write.mode("append").parquet(counts_path)
+
+
 def inject_requests(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """The injector: validate, build events, publish them as JSON messages, return what was published.
 
@@ -49,9 +59,8 @@ def inject_requests(spark: SparkSession, tables_dir: str, seed: int = SEED) -> D
     validated, catalog = _validated(spark, tables_dir)
     run = new_run_dir(spark, "inject")
     S.rejected(validated).write.parquet(f"{run}/rejected_requests")
-    messages = S.as_messages(S.expand_requests(validated, catalog, seed))
     landing = topic.LandingTopic(f"{run}/topic")
-    landing.publish(messages, extra_columns=["request_id", "event_no"])
+    publish_events(S.expand_requests(validated, catalog, seed), landing, f"{run}/published_counts")
     return landing.read(spark).select("request_id", "event_no", F.col("value").cast("string").alias("value"))
 
 

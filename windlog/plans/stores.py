@@ -10,9 +10,10 @@ from windlog import config
 from windlog.operators import revisions as R
 from windlog.operators import windows
 from windlog.plans.sql import utc_wall, with_parsed
+from windlog.schemas import ERROR_COUNT_DOC
 from windlog.session import new_run_dir, prepare
 from windlog.sources import tables
-from windlog.sources.results import CountStores, LatestTable
+from windlog.sources.results import CountStores, LatestTable, path_exists
 
 SERIES = (("errors", "error_count_docs", "error_count"), ("requests", "request_count_docs", "request_count"))
 
@@ -76,8 +77,11 @@ def result_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored error series read back with fixed types, every stored row kept."""
-    return tables.error_count_docs(prepare(spark), tables_dir)
+    """The stored error series read back with fixed types, every stored row kept; a store not yet written has none."""
+    spark = prepare(spark)
+    if not path_exists(spark, tables.table_path(tables_dir, "error_count_docs")):
+        return spark.createDataFrame([], ERROR_COUNT_DOC)
+    return tables.error_count_docs(spark, tables_dir)
 
 
 def union_results(spark: SparkSession, tables_dir: str, prefix: str = config.ERROR_INDEX) -> DataFrame:
@@ -107,34 +111,42 @@ def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_counts(records: DataFrame) -> DataFrame:
     """Both series recounted from the complete raw history, one row per (series, window, service).
 
-    One aggregate computes both counts; the error series keeps windows that
-    have at least one error.
+    One aggregate computes both counts, and each of its rows becomes one row per
+    series; the error series keeps windows that have at least one error.
     """
-    both = windows.batch_combined_counts(records)
-    req = both.select(F.lit("requests").alias("series"), "window_start", "window_end", "service",
-                      F.col("request_count").alias("count"))
-    err = both.filter(F.col("error_count") > 0).select(F.lit("errors").alias("series"), "window_start",
-                                                       "window_end", "service", F.col("error_count").alias("count"))
-    return req.unionByName(err)
+    series = F.array(*[F.struct(F.lit(name).alias("series"), F.col(count).alias("count"))
+                       for name, count in (("requests", "request_count"), ("errors", "error_count"))])
+    both = windows.batch_combined_counts(records).withColumn("of", F.explode(series))
+    return both.filter(F.col("of.count") > 0).select("of.series", "window_start", "window_end", "service", "of.count")
+
+
+def rebuild_stores(records: DataFrame, stores: CountStores) -> None:
+    """Empty both stores and their checkpoints, then store the recount of ``records``.
+
+    The live job goes on after the last offset of ``records`` and adds to windows that were open there.
+    """
+    stores.reset()
+    errors = F.col("series") == "errors"
+    stores.write_rebuilt(
+        rebuild_counts(records).select(
+            F.when(errors, F.lit(config.ERROR_INDEX)).otherwise(F.lit(config.REQUEST_INDEX)).alias("index_name"),
+            "window_start", "window_end", "service",
+            F.when(errors, F.col("count")).alias("error_count"), F.when(~errors, F.col("count")).alias("request_count")),
+        records.groupBy("partition").agg(F.max("offset").alias("offset")))
 
 
 def rebuild_count_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reset both stores and their checkpoints, then write the recount once under batch id 0.
+    """Reset both stores and their checkpoints, then write the recount once, as the batch before the live ones.
 
     The stores live in a fresh run folder; the result is read back from them.
     """
     spark = prepare(spark)
     stores = CountStores(spark, new_run_dir(spark, "rebuild") + "/stores")
-    stores.reset()
-    rebuilt = rebuild_counts(tables.log_records(spark, tables_dir))
-    index_of = F.when(F.col("series") == "errors", F.lit(config.ERROR_INDEX)).otherwise(F.lit(config.REQUEST_INDEX))
-    stores.write_batches(rebuilt.select(index_of.alias("index_name"), F.lit(0).cast("long").alias("batch_id"),
-                                        "window_start", "window_end", "service",
-                                        F.col("count").alias("error_count")))
-    back = stores.read("error_count")
+    rebuild_stores(tables.log_records(spark, tables_dir), stores)
+    back = stores.read(["error_count", "request_count"])
     series = F.when(F.col("index_name") == config.ERROR_INDEX, F.lit("errors")).otherwise(F.lit("requests"))
     return back.select(series.alias("series"), "window_start", "window_end", "service",
-                       F.col("error_count").alias("count"))
+                       F.coalesce("error_count", "request_count").alias("count"))
 
 
 def reset_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ batch ids (1,000 by default), so a live job does not leave one folder per
 - a reset starts a new generation instead of deleting anything; readers see
   only the newest generation, and the live job takes a fresh checkpoint
   folder per generation, since batch ids restart at 0;
+- a rebuild from history is stored as the batch before the first live one,
+  with the offsets it reached, so the live job neither overwrites nor repeats it;
 - reading a store that was never written gives zero typed rows.
 """
 
@@ -19,13 +21,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from windlog.schemas import count_doc_schema
 
 GENERATION = "generation"
 _DOC_FIELDS = ["batch_id", "window_start", "window_end", "service", "index_name"]
 BLOCK = "batch_block"
+#: Batch id of counts rebuilt from history; live batches start at 0.
+REBUILT = -1
 
 
 def _fs(spark: SparkSession, path: str):
@@ -55,15 +59,25 @@ class CountStores:
 
     # Generations ------------------------------------------------------------------------
     def generations(self) -> list[int]:
-        fs, p = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(GENERATION + "="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        """Generations that have stored counts or a checkpoint."""
+        return sorted({int(value) for folder in (self.root, f"{self.root}/_checkpoints")
+                       for value in self._values(folder, GENERATION)})
+
+    def _values(self, folder: str, name: str) -> list[str]:
+        """Values of the folders ``name=value`` in ``folder``."""
+        fs, p = _fs(self.spark, folder)
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return [n.split("=", 1)[1] for n in names if n.startswith(name + "=")]
+
+    def _check_block_size(self) -> None:
+        """Record the block size at the first write; refuse another one, which would overwrite blocks."""
+        layout = f"{self.root}/_layout"
+        stored = self._values(layout, "block_size")
+        if not stored:
+            fs, p = _fs(self.spark, f"{layout}/block_size={self.block_size}")
+            fs.mkdirs(p)
+        elif stored != [str(self.block_size)]:
+            raise ValueError(f"{self.root} has blocks of {', '.join(stored)} batches, not {self.block_size}")
 
     def current_generation(self) -> int:
         gens = self.generations()
@@ -103,6 +117,7 @@ class CountStores:
         read and rewritten (dynamic partition pruning on the semi join); with
         a block size of 1 a batch is its own partition and nothing is read.
         """
+        self._check_block_size()
         gen = self.current_generation()
         count_cols = [c for c in docs.columns if c not in _DOC_FIELDS]
         new = docs.select(*_DOC_FIELDS[:-1], *count_cols, "index_name")
@@ -129,6 +144,39 @@ class CountStores:
         if held is not None:
             held.unpersist()
 
+    def write_rebuilt(self, docs: DataFrame, reached: DataFrame) -> None:
+        """Store counts rebuilt from history, and the last offset they cover in each topic partition.
+
+        The offsets (partition, offset) are written last: without them the live job starts from the beginning.
+        """
+        self.write_batches(docs.withColumn("batch_id", F.lit(REBUILT).cast("long")), dedupe=False)
+        reached.select("partition", "offset").write.mode("overwrite").parquet(self._reached_path())
+
+    def _reached_path(self) -> str:
+        return f"{self.root}/_rebuilt/{GENERATION}={self.current_generation()}"
+
+    def rebuilt_offsets(self) -> DataFrame | None:
+        """Last offset per topic partition that the current generation's rebuild covers, if there was one."""
+        path = self._reached_path()
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        return self.spark.read.schema("partition int, offset long").parquet(path)
+
+    def with_rebuilt(self, batch: DataFrame, index_name: str) -> DataFrame:
+        """Add the rebuilt counts to a live batch's running totals, which began at zero after the rebuild."""
+        if self.rebuilt_offsets() is None:
+            return batch
+        counts = [c for c in batch.columns if c not in _DOC_FIELDS]
+        first = batch.agg(F.min("window_start")).first()[0]
+        rebuilt = self._raw(counts).filter(
+            (F.col(GENERATION) == self.current_generation()) & (F.col("index_name") == index_name)
+            & (F.col("batch_id") == REBUILT) & (F.col(BLOCK) == REBUILT // self.block_size) & (F.col("window_start") >= F.lit(first)))
+        rebuilt = rebuilt.select(F.col("window_start").alias("_start"), F.col("service").alias("_service"),
+                                 *[F.col(c).alias(f"_{c}") for c in counts])
+        same = (F.col("window_start") == F.col("_start")) & F.col("service").eqNullSafe(F.col("_service"))
+        total = {c: F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0)) for c in counts}
+        return batch.join(rebuilt, same, "left").withColumns(total).select(*batch.columns)
+
     def _full_schema(self, count_cols) -> StructType:
         schema = _doc_schema(count_cols)
         return StructType([f for f in schema.fields if f.name != "index_name"]
@@ -180,7 +228,12 @@ class LatestTable:
         from windlog.schemas import LATEST_COUNT
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], LATEST_COUNT)
-        return self.spark.read.parquet(self.path).select(*LATEST_COUNT.fieldNames())
+        return self._stored().select(*LATEST_COUNT.fieldNames())
+
+    def _stored(self) -> DataFrame:
+        """The stored rows; a table that only got empty batches has none."""
+        from windlog.schemas import LATEST_COUNT
+        return self.spark.read.schema(StructType([*LATEST_COUNT.fields, StructField("day", DateType())])).parquet(self.path)
 
     def merge(self, revisions: DataFrame) -> None:
         """Merge revisions (series, index_name, window_start, window_end, service, count, batch_id)."""
@@ -188,7 +241,7 @@ class LatestTable:
         from windlog.schemas import LATEST_COUNT
         batch = revisions.select(*LATEST_COUNT.fieldNames()).withColumn("day", F.to_date("window_start"))
         if path_exists(self.spark, self.path):
-            current = self.spark.read.parquet(self.path)
+            current = self._stored()
             touched = batch.select("series", "index_name", "day").distinct()
             # Only partitions the batch touches are read (dynamic partition pruning on the join).
             current = current.join(touched, ["series", "index_name", "day"], "left_semi")

@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a result as a new Parquet table and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def log_records(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
     """Raw topic records: partition, offset, broker_ts, value.
 

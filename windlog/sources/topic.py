@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlog.schemas import RAW_RECORD
+from windlog.sources.results import path_exists
 
 TOPIC = "service-logs"
 
@@ -35,9 +36,12 @@ def kafka_sink_options(brokers: str, topic: str = TOPIC) -> dict:
 
 
 def read_kafka_stream(spark: SparkSession, brokers: str, topic: str = TOPIC,
-                      min_partitions: int | None = None) -> DataFrame:
-    """The topic as a stream of raw records: partition, offset, broker_ts, value."""
-    opts = kafka_source_options(brokers, topic, min_partitions=min_partitions)
+                      min_partitions: int | None = None, starting: str = "latest") -> DataFrame:
+    """The topic as a stream of raw records: partition, offset, broker_ts, value.
+
+    A new query begins at ``starting``; take "earliest" for a live job that follows a rebuild of its stores.
+    """
+    opts = kafka_source_options(brokers, topic, starting, min_partitions)
     raw = spark.readStream.format("kafka").options(**opts).load()
     return raw.select("partition", "offset", F.col("timestamp").alias("broker_ts"), "value")
 
@@ -98,10 +102,9 @@ class LandingTopic:
         out.write.mode("append").parquet(self.path)
 
     def _next_offsets(self, spark: SparkSession):
-        try:
-            stored = spark.read.parquet(self.path)
-        except Exception:
+        if not path_exists(spark, self.path):
             return None
+        stored = spark.read.schema("partition int, offset long").parquet(self.path)
         return stored.groupBy("partition").agg((F.max("offset") + 1).alias("_start"))
 
     def read(self, spark: SparkSession) -> DataFrame:

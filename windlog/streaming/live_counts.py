@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from windlog import config
 from windlog.operators.ingest import parse_logs
 from windlog.operators.windows import combined_counts, window_counts
-from windlog.sources.results import CountStores
+from windlog.sources.results import CountStores, LatestTable
 from windlog.streaming import state_partitions
 from windlog.streaming.dedupe import drop_redelivered
 
@@ -86,7 +86,7 @@ def store_sink(stores: CountStores, index_name: str):
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                stores.write_batch(batch, batch_id, index_name)
+                stores.write_batch(stores.with_rebuilt(batch, index_name), batch_id, index_name)
         finally:
             batch.unpersist()
     return write
@@ -100,13 +100,25 @@ def _start(counts: DataFrame, stores: CountStores, index_name: str, query_name:
             .trigger(**s.trigger_args()).start())
 
 
+def after_rebuild(records: DataFrame, stores: CountStores) -> DataFrame:
+    """The records that a rebuild of the stores has not counted yet; all of them if there was none."""
+    reached = stores.rebuilt_offsets()
+    if reached is None:
+        return records
+    # One row per topic partition, so the broadcast side is bounded by the partition count.
+    reached = F.broadcast(reached.select(F.col("partition").alias("_partition"), F.col("offset").alias("_reached")))
+    return (records.join(reached, F.col("partition") == F.col("_partition"), "left")
+            .filter(F.col("_reached").isNull() | (F.col("offset") > F.col("_reached"))).select(*records.columns))
+
+
 def start_live_job(records: DataFrame, stores: CountStores, s: LiveSettings | None = None) -> list:
     """Start the error and request queries on one parsed stream; returns both queries.
 
+    After a rebuild, the topic must be read from its beginning: records already counted are skipped by offset.
     Wait with ``spark.streams.awaitAnyTermination()``: the job ends when either ends.
     """
     s = s or LiveSettings()
-    parsed = parsed_stream(records)
+    parsed = parsed_stream(after_rebuild(records, stores))
     errors = _start(error_counts_stream(parsed, s), stores, s.error_index, "error_counts", s)
     requests = _start(request_counts_stream(parsed, s), stores, s.request_index, "request_counts", s)
     return [errors, requests]
@@ -120,6 +132,13 @@ def start_combined(records: DataFrame, stores: CountStores, index_name: str = "c
     return _start(counts, stores, index_name, "combined_counts", s)
 
 
+def start_latest_counts(revisions: DataFrame, table: LatestTable, checkpoint: str, trigger: dict | None = None):
+    """Merge each micro-batch of stored revisions into the keyed table of current counts."""
+    return (revisions.writeStream.queryName("latest_counts").foreachBatch(lambda batch, _: table.merge(batch))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": config.TRIGGER_INTERVAL})).start())
+
+
 def await_live_job(spark: SparkSession, queries: list, timeout_s: float | None = None) -> None:
     """Block until one of the job's queries ends, then stop the others: the job ends as a whole.
 
