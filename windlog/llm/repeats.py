@@ -1,89 +1,102 @@
 """Removal of long passages that occur more than once, within a document or across documents.
 
 A passage of ``LENGTH`` bytes is removed wherever it starts again anywhere else. To compare only what can be equal,
-every such window has an anchor: of the ``GRAM``-byte strings in it, the first of those with the lowest hash. Equal
-windows have equal anchors in the same place. Neighbouring windows with one anchor form a run.
+every such window has an anchor: of the strings of a given length in it, the first of those with the lowest hash.
+Equal windows have equal anchors in the same place. Neighbouring windows with one anchor form a run.
 
 - An anchor that occurs once ends the search for its run.
 - If all runs of an anchor are equal, all their bytes are repeated.
-- Otherwise one run of each kind is spread into its windows, and those that occur in two kinds are repeated.
+- Otherwise runs that have an equal are repeated, and one run of each kind goes on to the next pass, where anchors are
+  longer. In the last pass each window is its own anchor.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from windlog.llm.staging import documents_of, staged
-from windlog.llm.words import TextSlice, byte_view, mix, slices
+from windlog.llm.words import TextSlice, slices
 
-LENGTH, GRAM = 200, 32
+LENGTH = 200
+#: Bytes of an anchor in each pass.
+ANCHORS = (48, 160, LENGTH)
 
 
-def anchored_runs(part: TextSlice) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text, first window, number of windows, hash of the anchor, hash of the run."""
+def anchored_runs(part: TextSlice, gram: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor: text, first window, number of windows, hash of the anchor, hash of the run.
+
+    ``wanted`` marks the bytes at which the windows to look at start; without it, all do.
+    """
     size, count = len(part.data), len(part.data) - LENGTH + 1
-    if count <= 0:
+    text = np.repeat(np.arange(len(part)), np.diff(part.offsets))[:max(count, 0)]
+    fits = np.arange(len(text)) + LENGTH <= part.offsets[text + 1]
+    inside = np.flatnonzero(fits if wanted is None else fits & wanted[:len(text)])
+    if not len(inside):
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    at = np.arange(size - GRAM + 1)
-    grams = part.hashes(at, at + GRAM)
+    at = np.arange(size - gram + 1)
+    grams = part.hashes(at, at + gram)
     # The hash's upper half, then the place: the minimum is the first of the lowest.
     lowest, width = grams >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64), 1
-    while 2 * width <= LENGTH - GRAM + 1:
+    while 2 * width <= LENGTH - gram + 1:
         lowest, width = np.minimum(lowest[:-width], lowest[width:]), 2 * width
-    back = LENGTH - GRAM + 1 - width
+    back = LENGTH - gram + 1 - width
     anchor = (np.minimum(lowest[:count], lowest[back:back + count]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.repeat(np.arange(len(part)), np.diff(part.offsets))[:count]
-    inside = np.flatnonzero(np.arange(count) + LENGTH <= part.offsets[text + 1])
-    if not len(inside):
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    new = np.append(True, (anchor[inside[1:]] != anchor[inside[:-1]]) | (text[inside[1:]] != text[inside[:-1]]))
+    new = np.append(True, (anchor[inside[1:]] != anchor[inside[:-1]]) | (text[inside[1:]] != text[inside[:-1]]) | (np.diff(inside) > 1))
     first = inside[new]
     windows = np.diff(np.append(np.flatnonzero(new), len(inside)))
     return text[first], first, windows, grams[anchor[first]], part.hashes(first, first + windows + LENGTH - 1)
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch.column("text")):
-            text, first, windows, anchor, run = anchored_runs(part)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").slice(part.first, len(part)).take(pa.array(text)), pa.array((first - part.offsets[text]).astype(np.int64)),
-                pa.array(windows.astype(np.int64)), pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64))],
-                ["doc_id", "start", "windows", "anchor", "run"])
+def _marked(part: TextSlice, runs: pa.ListArray, more: int = 0) -> np.ndarray:
+    """The bytes at which the listed windows of each text start, and as many ``more`` after each."""
+    own = runs.slice(part.first, len(part))
+    listed = own.flatten()
+    start = np.repeat(part.offsets[:-1], pc.fill_null(pc.list_value_length(own), 0)) + listed.field("start").to_numpy()
+    change = np.zeros(len(part.data) + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + listed.field("windows").to_numpy() + more, -1)
+    return np.cumsum(change[:-1]) > 0
 
 
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of the runs listed beside each text."""
-    for batch in batches:
-        runs = batch.column("runs").to_pylist()
-        for part in slices(batch.column("text")):
-            own = [(t, r["start"] + k) for t in range(len(part)) for r in runs[part.first + t] for k in range(r["windows"])]
-            text, start = np.array(own, np.int64).reshape(-1, 2).T
-            at = part.offsets[text] + start
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(part.first, len(part)).take(pa.array(text)), pa.array(start),
-                                              pa.array(part.hashes(at, at + LENGTH).view(np.int64))], ["doc_id", "start", "window"])
+def _finder(gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds runs in whole texts or, where a column ``runs`` lists windows, among these."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                wanted = _marked(part, batch.column("runs")) if "runs" in batch.schema.names else None
+                text, first, windows, anchor, run = anchored_runs(part, gram, wanted)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(part.first, len(part)).take(pa.array(text)), pa.array((first - part.offsets[text]).astype(np.int64)),
+                    pa.array(windows.astype(np.int64)), pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64))],
+                    ["doc_id", "start", "windows", "anchor", "run"])
+    return find
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = byte_view(batch.column("text"))
-        out = []
-        for row, spans in enumerate(batch.column("spans").to_pylist()):
-            text = data[offsets[row]:offsets[row + 1]]
-            change = np.zeros(len(text) + 1, np.int64)
-            for span in spans or ():
-                change[span["start"]] += 1
-                change[span["start"] + span["windows"] + LENGTH - 1] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            out.append((len(text), int(gone.sum()), int((np.diff(np.append(0, gone.astype(np.int8))) == 1).sum()), text[~gone].tobytes()))
-        columns = list(zip(*out, strict=True)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 3, pa.binary()], strict=True))],
-                                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        for part in slices(batch.column("text")):
+            gone = _marked(part, batch.column("spans"), LENGTH - 1)
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            edges = part.offsets[:-1][np.diff(part.offsets) > 0]
+            begins[edges] = gone[edges]
+            n_bytes, n_removed = np.diff(part.offsets), part.sums(gone)
+            ends = np.append(0, np.cumsum(n_bytes - n_removed)).astype(np.int64)
+            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(part.data[~gone])])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").slice(part.first, len(part)), pa.array(n_bytes), pa.array(n_removed), pa.array(part.sums(begins)),
+                kept.cast(pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+
+def _listed(runs: DataFrame, name: str) -> DataFrame:
+    """The runs of each document as one list, at most one for each of its bytes."""
+    return runs.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "windows")).alias(name))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -96,24 +109,23 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     doc_id are returned whole. An empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = staged(documents.where("doc_id IS NOT NULL").mapInArrow(
-        _find_runs, "doc_id long, start long, windows long, anchor long, run long"), "runs")
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("run") == F.max("run")).alias("equal")).where("n > 1").drop("n")
-    again = staged(runs.join(again.withColumnRenamed("anchor", "of"), F.col("anchor") == F.col("of")).drop("of"), "repeated-runs")
-    mixed = again.where("NOT equal")
-    # One run of each kind, chosen by its place; a kind that occurs twice is repeated as a whole.
-    kinds = mixed.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
-    kinds = kinds.withColumnsRenamed({"anchor": "a", "run": "r"})
-    same = (F.col("anchor") == F.col("a")) & (F.col("run") == F.col("r"))
-    mixed = staged(mixed.join(kinds, same).select("doc_id", "start", "windows", "run", "n", "doc"), "mixed-runs")
-    chosen = mixed.where("doc_id = doc").groupBy("doc_id", "run", "windows").agg(F.min("start").alias("start")).groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = documents.join(chosen, F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs").mapInArrow(
-        _spread, "doc_id long, start long, window long")
-    twice = windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
-    spans = twice.select("doc_id", "start", F.lit(1).cast("long").alias("windows")).unionByName(
-        again.where("equal").select("doc_id", "start", "windows")).unionByName(mixed.where("n > 1").select("doc_id", "start", "windows"))
-    spans = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    place, found = ["doc_id", "start", "windows"], []
+    texts = documents.where("doc_id IS NOT NULL")
+    for gram in ANCHORS:
+        runs = staged(texts.mapInArrow(_finder(gram), "doc_id long, start long, windows long, anchor long, run long"), "runs")
+        again = runs.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("n"), (F.min("run") == F.max("run")).alias("equal")).where("n > 1")
+        again = staged(runs.join(again, F.col("anchor") == F.col("of")).select(*place, "run", "equal"), "repeated-runs")
+        found.append(again.where("equal").select(place))
+        if gram == LENGTH:
+            break
+        # One run of each kind, chosen by its place; a kind that occurs twice is repeated as a whole.
+        mixed = again.where("NOT equal")
+        kinds = mixed.groupBy(F.col("run").alias("of")).agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
+        mixed = staged(mixed.join(kinds, F.col("run") == F.col("of")).select(*place, "run", "n", "doc"), "mixed-runs")
+        found.append(mixed.where("n > 1").select(place))
+        chosen = mixed.where("doc_id = doc").groupBy("doc_id", "run", "windows").agg(F.min("start").alias("start"))
+        texts = documents.join(_listed(chosen, "runs"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs")
+    spans = _listed(reduce(DataFrame.unionByName, found), "spans")
     return documents.join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

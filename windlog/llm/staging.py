@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from windlog.session import new_run_dir
 
 
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs the tasks that read the table, not the jobs that made it.
+    Nothing reads the shuffle files of these jobs again, so Spark drops them once the table is written.
     """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, purpose), spark.conf.get(CLEANUP_CONF)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def documents_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Texts are worked on in slices of about this many bytes, so memory follows the longest text, not the batch.
-SLICE_BYTES = 1 << 20
+#: Texts are worked on in slices of about this many bytes, so memory follows the longest text, not the batch, and the
+#: arrays of a slice stay in the processor's cache.
+SLICE_BYTES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
@@ -80,10 +81,22 @@ class TextSlice:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff(self.first_word))
 
+    def _summed(self, values: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(values[self.data] * powers(len(self.data), _BASE), out=total[1:])
+        return total
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        return self._summed(_BYTES)
+
+    @cached_property
+    def _folded_sums(self) -> np.ndarray:
+        return self._summed(_FOLDED)
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
         """Hashes of the byte ranges; ``fold`` takes A-Z as a-z."""
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_FOLDED if fold else _BYTES)[self.data] * powers(len(self.data), _BASE), out=total[1:])
+        total = self._folded_sums if fold else self._sums
         back = powers(len(self.data) + 1, pow(_BASE, -1, 1 << 64))
         return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
