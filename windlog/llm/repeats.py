@@ -28,51 +28,57 @@ LENGTH = 200
 ANCHORS = (48, 160, LENGTH)
 
 
-def anchored_runs(part: TextSlice, gram: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text, first window, number of windows, hash of the anchor, hash of the run.
-
-    ``wanted`` marks the bytes at which the windows to look at start; without it, all do.
-    """
-    size, count = len(part.data), len(part.data) - LENGTH + 1
+def anchored_runs(part: TextSlice, gram: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor: text, first window, number of windows, hash of the anchor, hash of the run."""
+    count = len(part.data) - LENGTH + 1
     text = np.repeat(np.arange(len(part)), np.diff(part.offsets))[:max(count, 0)]
-    fits = np.arange(len(text)) + LENGTH <= part.offsets[text + 1]
-    inside = np.flatnonzero(fits if wanted is None else fits & wanted[:len(text)])
+    inside = np.flatnonzero(np.arange(len(text)) + LENGTH <= part.offsets[text + 1])
     if not len(inside):
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    at = np.arange(size - gram + 1)
-    grams = part.hashes(at, at + gram)
+    grams = part.strings(gram)
     # The hash's upper half, then the place: the minimum is the first of the lowest.
-    lowest, width = grams >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64), 1
+    lowest, width = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64), 1
     while 2 * width <= LENGTH - gram + 1:
         lowest, width = np.minimum(lowest[:-width], lowest[width:]), 2 * width
     back = LENGTH - gram + 1 - width
     anchor = (np.minimum(lowest[:count], lowest[back:back + count]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.append(True, (anchor[inside[1:]] != anchor[inside[:-1]]) | (text[inside[1:]] != text[inside[:-1]]) | (np.diff(inside) > 1))
+    new = np.append(True, (anchor[inside[1:]] != anchor[inside[:-1]]) | (text[inside[1:]] != text[inside[:-1]]))
     first = inside[new]
     windows = np.diff(np.append(np.flatnonzero(new), len(inside)))
     return text[first], first, windows, grams[anchor[first]], part.hashes(first, first + windows + LENGTH - 1)
 
 
-def _marked(part: TextSlice, runs: pa.ListArray, more: int = 0) -> np.ndarray:
-    """The bytes at which the listed windows of each text start, and as many ``more`` after each."""
+def _covered(part: TextSlice, runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes in the listed windows of each text, as a mask, and where each stretch of them begins."""
     own = runs.slice(part.first, len(part))
     listed = own.flatten()
     start = np.repeat(part.offsets[:-1], pc.fill_null(pc.list_value_length(own), 0)) + listed.field("start").to_numpy()
     change = np.zeros(len(part.data) + 1, np.int64)
     np.add.at(change, start, 1)
-    np.add.at(change, start + listed.field("windows").to_numpy() + more, -1)
-    return np.cumsum(change[:-1]) > 0
+    np.add.at(change, start + listed.field("windows").to_numpy() + LENGTH - 1, -1)
+    inside = np.cumsum(change[:-1]) > 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = part.offsets[:-1][np.diff(part.offsets) > 0]
+    begins[edges] = inside[edges]
+    return inside, np.flatnonzero(begins)
 
 
 def _finder(gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Finds runs in whole texts or, where a column ``runs`` lists windows, among these."""
+    """Finds runs in whole texts or, where a column ``runs`` lists windows, in the stretches that these cover."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                wanted = _marked(part, batch.column("runs")) if "runs" in batch.schema.names else None
-                text, first, windows, anchor, run = anchored_runs(part, gram, wanted)
+                looked, begins = part, part.offsets[:-1]
+                if "runs" in batch.schema.names:
+                    inside, begins = _covered(part, batch.column("runs"))
+                    before = np.append(0, np.cumsum(inside))
+                    looked = TextSlice(0, part.data[inside], np.append(before[begins], before[-1]))
+                stretch, first, windows, anchor, run = anchored_runs(looked, gram)
+                start = first - looked.offsets[stretch] + begins[stretch]
+                text = np.searchsorted(part.offsets, start, "right") - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(part.first, len(part)).take(pa.array(text)), pa.array((first - part.offsets[text]).astype(np.int64)),
+                    batch.column("doc_id").slice(part.first, len(part)).take(pa.array(text)), pa.array((start - part.offsets[text]).astype(np.int64)),
                     pa.array(windows.astype(np.int64)), pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64))],
                     ["doc_id", "start", "windows", "anchor", "run"])
     return find
@@ -81,16 +87,13 @@ def _finder(gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column("text")):
-            gone = _marked(part, batch.column("spans"), LENGTH - 1)
-            begins = gone.copy()
-            begins[1:] &= ~gone[:-1]
-            edges = part.offsets[:-1][np.diff(part.offsets) > 0]
-            begins[edges] = gone[edges]
+            gone, begins = _covered(part, batch.column("spans"))
             n_bytes, n_removed = np.diff(part.offsets), part.sums(gone)
+            n_spans = np.bincount(np.searchsorted(part.offsets, begins, "right") - 1, minlength=len(part))
             ends = np.append(0, np.cumsum(n_bytes - n_removed)).astype(np.int64)
             kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(part.data[~gone])])
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").slice(part.first, len(part)), pa.array(n_bytes), pa.array(n_removed), pa.array(part.sums(begins)),
+                batch.column("doc_id").slice(part.first, len(part)), pa.array(n_bytes), pa.array(n_removed), pa.array(n_spans),
                 kept.cast(pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 

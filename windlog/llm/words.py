@@ -100,6 +100,12 @@ class TextSlice:
         back = powers(len(self.data) + 1, pow(_BASE, -1, 1 << 64))
         return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
+    def strings(self, width: int) -> np.ndarray:
+        """Hashes of all strings of ``width`` bytes, also those that reach into the next text."""
+        count = max(len(self.data) - width + 1, 0)
+        back = powers(len(self.data) + 1, pow(_BASE, -1, 1 << 64))
+        return mix((self._sums[width:] - self._sums[:count]) * back[:count] + np.uint64(width))
+
     def sums(self, mask: np.ndarray) -> np.ndarray:
         """How many bytes of each text the mask marks."""
         total = np.zeros(len(self.data) + 1, np.int64)
