@@ -2,7 +2,8 @@
 
 A vocabulary of common character sequences spends few tokens on language and many on random strings. A string of
 few characters per token is therefore reported as random, unless it is a digest of a known length, an identifier
-made of words, or part of something already found.
+made of words, or already found. Words beside a random string, as in a path, don't hide it: the string is also looked
+for among the pieces between separators.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: A long run of the characters that keys are written in.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Fewest characters of a random string.
+SHORTEST = 20
+#: What stands between the separators of a candidate.
+PIECE = re.compile(r"[A-Za-z0-9]+")
 #: Digests: hexadecimal strings as long as MD5, SHA-1 and the SHA-2 family, and UUIDs.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
@@ -49,17 +54,59 @@ def _vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _excess(strings: list[str], vocabulary: tiktoken.Encoding) -> float:
+    """How many characters the strings lack for as many tokens of words; above 0 they tokenize like random strings."""
+    return sum(CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(s)) - len(s) for s in strings)
+
+
+def _is_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    if len(string) < SHORTEST or len(set(string)) < 8 or DIGEST.fullmatch(string):
+        return False
+    return _excess([string], vocabulary) > 0 and not IDENTIFIER.fullmatch(string)
+
+
+def _random_stretches(pieces: list[Span], scores: list[float]) -> Iterator[list[Span]]:
+    """Stretches of neighbouring pieces with the highest sums of scores, none of which grows by more neighbours."""
+    stretches: list[tuple[int, int, float, float]] = []  # first piece, end, sums of all scores before and after
+    total = lowest = 0.0
+    for k, score in enumerate(scores):
+        before, total = total, total + score
+        if score <= 0:
+            continue
+        if before <= lowest:  # no earlier stretch can be joined with a later one
+            yield from (pieces[i:j] for i, j, _, _ in stretches)
+            stretches, lowest = [], before
+        first, left = k, before
+        while (at := next((n for n in reversed(range(len(stretches))) if stretches[n][2] < left), None)) is not None and stretches[at][3] < total:
+            first, left = stretches[at][0], stretches[at][2]
+            del stretches[at:]
+        stretches.append((first, k + 1, left, total))
+    yield from (pieces[i:j] for i, j, _, _ in stretches)
+
+
+def _random_spans(text: str, start: int, end: int, vocabulary: tiktoken.Encoding) -> Iterator[Span]:
+    """Random strings in a part of a text that has only the characters of keys."""
+    if end - start < SHORTEST:
+        return
+    if _is_random(text[start:end], vocabulary):
+        yield "random", start, end
+        return
+    pieces = [("random", *m.span()) for m in PIECE.finditer(text, start, end)]
+    for stretch in _random_stretches(pieces, [_excess([text[s:e]], vocabulary) for _, s, e in pieces]):
+        whole = ("random", stretch[0][1], stretch[-1][2])
+        yield from (x for x in ([whole] if _is_random(text[whole[1]:whole[2]], vocabulary) else stretch) if _is_random(text[x[1]:x[2]], vocabulary))
+
+
 def find_secrets(text: str, vocabulary: tiktoken.Encoding) -> list[Span]:
     """All finds in a text as (kind, start, end), by start and then kind; positions count characters."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [(kind, *m.span()) for kind, pattern in (("access", ACCESS), ("hex", HEX)) for m in pattern.finditer(text)]
-    known = list(found)
+    known = sorted((s, e) for _, s, e in found)
     for m in CANDIDATE.finditer(text):
-        string, start, end = m[0], *m.span()
-        if (DIGEST.fullmatch(string) or IDENTIFIER.fullmatch(string) or any(s < end and start < e for _, s, e in known)
-                or len(set(string)) < 8 or len(string) >= CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(string))):
-            continue
-        found.append(("random", start, end))
+        at = m.start()
+        for s, e in [*((s, e) for s, e in known if s < m.end() and m.start() < e), (m.end(), m.end())]:
+            found += _random_spans(text, at, s, vocabulary)
+            at = max(at, e)
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
