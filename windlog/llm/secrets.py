@@ -36,8 +36,10 @@ PIECE = re.compile(r"[A-Za-z0-9]+")
 #: Digests: hexadecimal strings as long as MD5, SHA-1 and the SHA-2 family, and UUIDs.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
-#: Identifiers and paths: words of letters, each in one case or capitalised, with short numbers.
-IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[aAI])(?:\d{1,4}(?![0-9]))?[+/_=-]*)+")
+#: The form of identifiers and paths: letters with short numbers. Whether the letters are words is up to the vocabulary.
+IDENTIFIER = re.compile(r"[+/_=-]*+(?:(?:[A-Za-z]{2,}+|[aAI])(?:\d{1,4}(?![0-9]))?[+/_=-]*+)++")
+#: Words of an identifier, each in one case or capitalised.
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: Random letters and digits have about 1.5 characters per token, words of any of the tested languages over 2.
 CHARS_PER_TOKEN = 1.9
 
@@ -60,9 +62,10 @@ def _excess(strings: list[str], vocabulary: tiktoken.Encoding) -> float:
 
 
 def _is_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
-    if len(string) < SHORTEST or len(set(string)) < 8 or DIGEST.fullmatch(string):
+    if len(string) < SHORTEST or len(set(string)) < 8 or DIGEST.fullmatch(string) or _excess([string], vocabulary) <= 0:
         return False
-    return _excess([string], vocabulary) > 0 and not IDENTIFIER.fullmatch(string)
+    # Numbers and separators take many tokens too, so the words of an identifier are judged without them.
+    return not IDENTIFIER.fullmatch(string) or _excess(WORD.findall(string), vocabulary) > 0
 
 
 def _random_stretches(pieces: list[Span], scores: list[float]) -> Iterator[list[Span]]:
