@@ -13,17 +13,31 @@ from windlog.llm import language, mixing, near_text, packing, secrets
 from windlog.llm.staging import documents_of, staged
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, since ids may be missing or repeated. It is written, so that all readers agree."""
+    return staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows; ``lang`` becomes the identified one."""
-    texts = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    found = language.identify(texts, language.fit(docs)).where("kept").select(F.col("doc_id").alias("id"), "language").dropDuplicates(["id"])
-    return docs.join(found, F.col("doc_id") == F.col("id")).withColumn("lang", F.col("language")).select(docs.columns)
+    rows = keyed(docs)
+    key = F.col("row_key").alias("doc_id")
+    texts = rows.select(key, "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    found = language.identify(texts, language.fit(rows.select(key, "text", "lang"))).where("kept").select(F.col("doc_id").alias("key"), "language")
+    return rows.join(found, F.col("row_key") == F.col("key")).withColumn("lang", F.col("language")).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies, the one with the smallest id."""
-    dropped = near_text.near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("id"), "left_anti")
+    """One document of each group of near-copies, the one with the smallest id; repeated rows are copies too."""
+    rows = keyed(docs)
+    groups = near_text.near_copies(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("key"), "component_id", "n_shingles")
+    # Texts without words are nobody's near-copies, but rows that repeat one have its id.
+    repeated = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"]
+    kept = rows.select("row_key", "doc_id").join(groups, F.col("row_key") == F.col("key")).groupBy(
+        F.when(repeated, F.col("doc_id")).alias("id"), F.when(~repeated, F.col("component_id")).alias("component")).agg(first.alias("key"))
+    return rows.join(kept, F.col("row_key") == F.col("key"), "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +48,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("id"), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("id")).withColumn(
+    rows = keyed(docs)
+    copies = mixing.mix_sources(rows.select(F.col("row_key").alias("doc_id"), "text", "source")).where("copies > 0").select(
+        F.col("doc_id").alias("key"), "copies")
+    return rows.join(copies, F.col("row_key") == F.col("key")).withColumn(
         "copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
