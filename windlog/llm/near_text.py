@@ -4,7 +4,7 @@ Every document becomes a set of word shingles and a signature of coordinates, ea
 the set. A document is posted under each of its (coordinate, value) pairs, and two documents collide once for
 each posting list they share. Only pairs that may reach the match threshold are looked at:
 
-- prefix: a pair with at least ``MATCHES`` collisions shares one of the rarest lists of both, so each document
+- prefix: a pair with at least as many collisions as ``fewest_matches`` gives shares one of the rarest lists of both, so each document
   keeps as many of its rarest lists as make that sure, and one with too few shared lists is left out at once;
 - skip: the longer lists are never merged; their collisions are counted by comparing two signatures.
 
@@ -17,6 +17,7 @@ grows with the square of a group.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +29,24 @@ from windlog.llm.staging import documents_of, staged
 from windlog.llm.words import TextSlice, distinct_within, mix, slices, windows
 
 COORDINATES = 48
-#: Fewest equal coordinates of a retained pair. At a similarity of 0.85, about 41 of 48 are equal; fewer than 30
-#: are in about one pair of 100,000.
-MATCHES = 30
+#: Highest chance that a pair just at the threshold is missed, since too few of its coordinates are equal.
+MISSED = 1 / 30_000
 #: Nodes in a block of a cluster.
 BLOCK = 256
 
 _SEEDS = np.random.default_rng(48).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def fewest_matches(percent: int) -> int:
+    """Fewest equal coordinates of a retained pair: 30 at a similarity of 0.85, where about 41 of 48 are equal, and 26 at 0.80."""
+    p, missed = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        missed += comb(COORDINATES, matches) * p**matches * (1 - p) ** (COORDINATES - matches)
+        if missed > MISSED:
+            return max(1, matches)
+    return COORDINATES
+
+
 def shingle_sets(part: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of the texts, as hashes in order of texts, and how many each text has.
 
@@ -102,21 +112,23 @@ def _confirmer(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
     return confirm
 
 
-def _prefix_lists(nodes: DataFrame) -> DataFrame:
+def _prefix_lists(nodes: DataFrame, matches: int) -> DataFrame:
     """The rarest shared lists of each node: node, list, and ``shared``, the length of all its lists together."""
     posts = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
         "node", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("list"))
     lengths = posts.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").withColumnRenamed("list", "of")
     mine = posts.join(lengths, F.col("list") == F.col("of")).groupBy("node").agg(
         F.array_sort(F.collect_list(F.struct("n", "list"))).alias("lists"))  # at most COORDINATES of them
-    return mine.where(F.size("lists") >= MATCHES).select(
+    return mine.where(F.size("lists") >= matches).select(
         "node", F.aggregate("lists", F.lit(0).cast("long"), lambda total, x: total + x["n"]).alias("shared"),
-        F.explode(F.slice("lists", F.lit(1), F.size("lists") - (MATCHES - 1))).alias("kept"),
+        F.explode(F.slice("lists", F.lit(1), F.size("lists") - (matches - 1))).alias("kept"),
     ).select("node", "shared", F.col("kept.list").alias("list"))
 
 
 def _joiner(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links between components within each piece of work, as few as join what all of them would join."""
+    matches = fewest_matches(percent)
+
     def links_of(rows: pa.Table) -> pa.RecordBatch:
         nodes, pair = rows.column("node").to_numpy(), rows.column("pair")[0].as_py()
         block, signatures = rows.column("block").to_numpy(), np.vstack(rows.column("signature").to_numpy())
@@ -126,7 +138,7 @@ def _joiner(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
         sizes, forest, links = np.array([len(x) for x in sets]), Forest(len(nodes)), []
         right = np.flatnonzero(block == pair["j"])
         for x in np.flatnonzero(block == pair["i"]):
-            others = right[(component[right] != component[x]) & ((signatures[right] == signatures[x]).sum(axis=1) >= MATCHES)]
+            others = right[(component[right] != component[x]) & ((signatures[right] == signatures[x]).sum(axis=1) >= matches)]
             for y in others[100 * np.minimum(sizes[others], sizes[x]) >= percent * np.maximum(sizes[others], sizes[x])].tolist():
                 if forest.find(component[x]) != forest.find(component[y]):
                     both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
@@ -150,6 +162,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     nothing. A row without a doc_id has no component and is kept. Rows that repeat a doc_id count as one
     document and get the same component. An empty table gives no rows.
     """
+    matches = fewest_matches(percent)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = staged(documents.mapInArrow(
         _sketcher(width), "doc_id long, n_shingles long, digest long, digest2 long, signature array<int>"), "sketches")
@@ -157,7 +170,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     rows = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = rows.groupBy(*equal).agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
     nodes = staged(nodes, "nodes")
-    lists = staged(_prefix_lists(nodes), "lists")
+    lists = staged(_prefix_lists(nodes, matches), "lists")
 
     met = lists.select("node").distinct()
     texts = staged(
@@ -171,7 +184,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
         equal_coordinates = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")),
                                         F.lit(0), lambda total, x: total + x)
         signed = pairs.join(texts.select(*a[:2]), F.col("a") == F.col("node_a")) \
-            .join(texts.select(*b[:2]), F.col("b") == F.col("node_b")).where(equal_coordinates >= MATCHES).select("a", "b")
+            .join(texts.select(*b[:2]), F.col("b") == F.col("node_b")).where(equal_coordinates >= matches).select("a", "b")
         full = signed.join(texts.select(a[0], a[2]), F.col("a") == F.col("node_a")) \
             .join(texts.select(b[0], b[2]), F.col("b") == F.col("node_b")).select("a", "b", "text_a", "text_b")
         return staged(full.mapInArrow(_confirmer(width, percent), "a long, b long"), "confirmed")
