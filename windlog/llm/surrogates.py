@@ -1,6 +1,6 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-Each entity (mail address, phone number, card number, network address, person's name) is replaced by another one
+Each entity (mail address, phone, card or identity number, network address, person's name) is replaced by another one
 that looks alike: digits stay digits, card numbers keep a valid or invalid check digit, names keep gender and
 script. The replacement follows from a secret key and the entity alone, so mentions of one entity agree in
 all documents. Afterwards all pairs of entity and surrogate are compared: if two entities got one surrogate, or a
@@ -46,13 +46,19 @@ PATTERNS: dict[str, re.Pattern[str]] = {
     "mail": re.compile(r"[\w.+-]{1,64}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     "ip": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"),
     "card": re.compile(r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{9,14}(?!\d)"),
+    "identity": re.compile(r"(?<![\w+-])\d{3}([ -])\d{2}\1\d{4}(?![\w-])"),
+    # Numbers in two large groups, without separators, or in any groups; the last must not begin with a date.
+    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{9,14}(?!\d)"
+                        r"|(?<![\w+])(?<!\d[ .:/-])(?!(?:19|20)\d\d[ .-]\d\d[ .-]\d\d(?!\d)|\d\d?[ .-]\d\d?[ .-](?:19|20)\d\d(?!\d))"
+                        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]\d{1,8}){2,6}(?![.:]?\d)"),
     "name": re.compile(r"\b(?:" + "|".join(_LIST_OF) + r") [^\W\d_a-zа-яα-ω][^\W\d_]+"),
 }
+#: Digits of a phone number, with country and area.
+PHONE_DIGITS = range(8, 17)
 _NUMBER = re.compile(r"\d[\d ().-]{5,}\d")
 #: What a text needs to have for a pattern to match, since most texts have none of it and this is found faster.
 NEEDS: dict[str, re.Pattern[str]] = {
-    "mail": re.compile("@"), "ip": _NUMBER, "card": _NUMBER, "phone": _NUMBER,
+    "mail": re.compile("@"), "ip": _NUMBER, "card": _NUMBER, "identity": _NUMBER, "phone": _NUMBER,
     "name": re.compile(r"[A-ZÀ-ÞΆ-ΫА-Я][^\W\d_]+ [A-ZÀ-ÞΆ-ΫА-Я]"),
 }
 
@@ -101,7 +107,7 @@ def _like(stream: Iterator[int], text: str) -> str:
 
 def _identity(kind: str, text: str) -> str:
     """What all mentions of one entity have in common, however they are written."""
-    if kind in ("card", "phone"):
+    if kind in ("card", "identity", "phone"):
         return re.sub(r"\D", "", text)
     return text.casefold() if kind == "mail" else text
 
@@ -123,7 +129,7 @@ def replacement(key: bytes, kind: str, text: str, attempt: int) -> str:
         body = str(_drawn(key, 10 ** (len(entity) - 1), kind, entity, attempt)).zfill(len(entity) - 1)
         check = next(d for d in "0123456789" if _luhn(body + d))
         return _fill(text, body + (check if _luhn(entity) else str((int(check) + 1 + int(body[0]) % 9) % 10)))
-    if kind == "phone":
+    if kind in ("identity", "phone"):
         country = re.match(r"\+(\d{1,3})[ .-]", text)
         kept = country[1] if country else ""
         free = len(entity) - len(kept)
@@ -142,6 +148,8 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
         if not NEEDS[kind].search(text):
             continue
         for m in pattern.finditer(text):
+            if kind == "phone" and sum(map(str.isdigit, m[0])) not in PHONE_DIGITS:
+                continue
             if all(m.end() <= s or e <= m.start() for _, s, e in found):
                 found.append((kind, *m.span()))
     return sorted(found, key=lambda x: x[1])
