@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windlog.session import new_run_dir
@@ -10,6 +13,17 @@ from windlog.session import new_run_dir
 CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def clean_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each job in the block when the job has ended."""
+    before = spark.conf.get(CLEANUP_CONF)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -17,12 +31,9 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     Nothing reads the shuffle files of these jobs again, so Spark drops them once the table is written.
     """
     spark = df.sparkSession
-    path, before = new_run_dir(spark, purpose), spark.conf.get(CLEANUP_CONF)
-    spark.conf.set(CLEANUP_CONF, "true")
-    try:
+    path = new_run_dir(spark, purpose)
+    with clean_shuffles(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(CLEANUP_CONF, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
