@@ -90,18 +90,26 @@ def sorted_arrays(table: DataFrame, purpose: str) -> SortedArrays:
     return SortedArrays(folder, tuple(columns[1:]), tuple(sorted(map(tuple, shards), key=lambda s: s[1])))
 
 
-def tallied(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Columns ``key`` and ``n`` (how often it came), each key once for every ``HELD`` keys of the task."""
+def tallied(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Columns ``key`` and ``n`` (how often it came), each key once for every ``HELD`` keys of the task.
+
+    Parts may hold a mark for each key as well; the column ``mark`` has that of one of its occurrences.
+    """
     held, size = [], 0
 
     def added() -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        for row in range(0, len(keys), _ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[row:row + _ROWS]), pa.array(counts[row:row + _ROWS])], ["key", "n"])
-
-    for keys in parts:
-        held.append(keys)
-        size += len(keys)
+        keys, *marks = map(np.concatenate, zip(*held, strict=True))
+        if marks:
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            columns = {"key": keys, "n": counts, "mark": marks[0][first]}
+        else:
+            columns = dict(zip(("key", "n"), np.unique(keys, return_counts=True), strict=True))
+        for row in range(0, len(columns["key"]), _ROWS):
+            yield pa.RecordBatch.from_pydict({name: values[row:row + _ROWS] for name, values in columns.items()})
+
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
         if size > HELD:
             yield from added()
             held, size = [], 0

@@ -38,15 +38,15 @@ def _pairs(tokens: np.ndarray, first: np.ndarray, begin: int) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return tallied(_tokens(part)[0] for batch in batches for part in slices(batch.column("text")))
+    return tallied((_tokens(part)[0],) for batch in batches for part in slices(batch.column("text")))
 
 
 def _count_pairs(words: SortedArrays) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray]]:
         for batch in batches:
             for part in slices(batch.column("text"), 1 << 20):
                 keys, first = _tokens(part)
-                yield _pairs(words.look_up(keys)[0], first, words.size)
+                yield _pairs(words.look_up(keys)[0], first, words.size),
     return lambda batches: tallied(pairs(batches))
 
 

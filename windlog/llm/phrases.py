@@ -21,8 +21,8 @@ from windlog.llm.staging import documents_of, staged
 from windlog.llm.words import TextSlice, byte_view, mix, slices, windows
 
 LONGEST, FEWEST, BEST = 4, 30, 2000
-#: Phrases whose text a task remembers having handed on.
-REMEMBERED = 1 << 20
+#: Texts are told apart by so many marks. A phrase is written out only from texts with the mark of one that holds it.
+MARKS = 1 << 16
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", 10, 11, 12, 13]] = True
@@ -60,53 +60,59 @@ def _runs(part: Pieces, langs: np.ndarray, length: int) -> tuple[np.ndarray, np.
     return mix(keys ^ langs[part.text[at]]).view(np.int64), at
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[tuple[Pieces, np.ndarray]]:
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[Pieces, np.ndarray, np.ndarray]]:
+    """Slices of the texts, with hashes of their languages and a mark that a text shares with few others."""
     langs = _langs(batch.column("lang"))
     for part in slices(batch.column("text")):
-        yield Pieces(part.first, part.data, part.offsets), langs[part.first:part.first + len(part)]
+        part = Pieces(part.first, part.data, part.offsets)
+        yield part, langs[part.first:part.first + len(part)], (part.hashes(part.offsets[:-1], part.offsets[1:]) % MARKS).astype(np.int64)
+
+
+def _longer(part: Pieces, langs: np.ndarray, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs whose first and last words but one are frequent; ``frequent`` tells it by the index of the first word."""
+    keys, at = _runs(part, langs, length)
+    held = frequent[at] & frequent[at + 1]
+    return keys[held], at[held]
+
+
+def _flags(part: Pieces, at: np.ndarray) -> np.ndarray:
+    flags = np.zeros(len(part.text) + 1, bool)
+    flags[at] = True
+    return flags
 
 
 def _counter(length: int, shorter: SortedArrays | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for part, langs in _parts(batch):
-                found, at = _runs(part, langs, length)
-                if shorter is not None:
+            for part, langs, marks in _parts(batch):
+                if shorter is None:  # the empty phrase counts all words of a language
+                    found, at = map(np.concatenate, zip(_runs(part, langs, 0), _runs(part, langs, 1), strict=True))
+                else:
                     known, begins = _runs(part, langs, length - 1)
-                    frequent = np.zeros(len(part.text) + 1, bool)
-                    frequent[begins] = shorter.look_up(known)[0] >= 0
-                    found = found[frequent[at] & frequent[at + 1]]
-                else:  # the empty phrase counts all words of a language
-                    found = np.append(found, _runs(part, langs, 0)[0])
-                yield found
+                    found, at = _longer(part, langs, length, _flags(part, begins[shorter.look_up(known)[0] >= 0]))
+                yield found, marks[part.text[at]]
     return lambda batches: tallied(keys(batches))
 
 
 def _namer(frequent: list[SortedArrays]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Writes out frequent phrases with their counts, mostly once for each task."""
+    """Writes out the frequent phrases with their counts, each from the few texts that have its mark."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            langs, texts, counts = [], [], []
+            named: dict[int, tuple[str, bytes, int]] = {}
             known = batch.column("lang").to_pylist()
-            for part, hashes in _parts(batch):
+            for part, hashes, marks in _parts(batch):
                 starts, ends = part.spans
-                raw = part.data.tobytes().lower()
+                raw, flags = part.data.tobytes().lower(), np.ones(len(part.text) + 1, bool)
                 for length in range(LONGEST + 1):
-                    keys, first = np.unique(_runs(part, hashes, length)[0], return_index=True)
-                    at = _runs(part, hashes, length)[1][first]
-                    place, n = frequent[max(length, 1) - 1].look_up(keys)
-                    for k in np.flatnonzero(place >= 0).tolist():
-                        if (key := int(keys[k])) in seen:
-                            continue
-                        seen.add(key)
-                        w = int(at[k])
-                        words = [raw[starts[i]:ends[i]] for i in range(w, w + length)]
-                        langs.append(known[part.first + int(part.text[w])])
-                        texts.append(b" ".join(words))
-                        counts.append(int(n[k]))
-                if len(seen) > REMEMBERED:
-                    seen = set()
+                    keys, at = _longer(part, hashes, length, flags)
+                    place, n, mark = frequent[max(length, 1) - 1].look_up(keys)
+                    if length:
+                        flags = _flags(part, at[place >= 0])
+                    for k in np.flatnonzero((place >= 0) & (mark == marks[part.text[at]])).tolist():
+                        if (key := int(keys[k])) not in named:
+                            words = [raw[starts[i]:ends[i]] for i in range(at[k], at[k] + length)]
+                            named[key] = known[part.first + int(part.text[at[k]])], b" ".join(words), int(n[k])
+            langs, texts, counts = zip(*named.values(), strict=True) if named else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
                                              ["lang", "phrase", "n"])
     return name
@@ -120,8 +126,8 @@ def frequent_phrases(documents: DataFrame, fewest: int = FEWEST) -> DataFrame:
     texts = documents.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     found: list[SortedArrays] = []
     for length in range(1, LONGEST + 1):
-        counts = texts.mapInArrow(_counter(length, found[-1] if found else None), "key long, n long")
-        counts = staged(counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest), "phrase-counts")
+        counts = texts.mapInArrow(_counter(length, found[-1] if found else None), "key long, n long, mark long")
+        counts = staged(counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).where(F.col("n") >= fewest), "phrase-counts")
         found.append(sorted_arrays(counts, "phrase-arrays"))
     return staged(texts.mapInArrow(_namer(found), "lang string, phrase string, n long").distinct(), "phrases")
 
