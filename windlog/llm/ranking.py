@@ -188,7 +188,7 @@ def _best_of_block(documents: DataFrame, terms: DataFrame, best: int) -> DataFra
     spark = documents.sparkSession
     rows = terms.collect()
     if not rows:
-        return spark.createDataFrame([], f"item_id {dict(terms.dtypes)['item_id']}, doc_id long, score long")
+        return spark.createDataFrame([], f"item_id {dict(terms.dtypes)['item_id']}, rank int, doc_id long, score long")
     vocabulary = np.unique(np.array([r.term for r in rows], np.int64))
     vectors = staged(documents.mapInArrow(_vectors(vocabulary), "doc_id long, n long, terms array<int>, times array<int>"), "search-vectors")
     held, all_terms = vectors.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).head()
@@ -208,7 +208,8 @@ def _best_of_block(documents: DataFrame, terms: DataFrame, best: int) -> DataFra
     near = placed.repartitionByRange("top", "next", "doc_id").sortWithinPartitions("top", "next", "n", "doc_id")
     scores = near.mapInArrow(_search(tree, held, all_terms, best), "item long, doc_id long, score long")
     names = spark.createDataFrame(list(enumerate(ids)), f"item long, item_id {dict(terms.dtypes)['item_id']}")
-    return scores.join(F.broadcast(names), "item").select("item_id", "doc_id", "score")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")).cast("int")
+    return scores.withColumn("rank", rank).where(F.col("rank") <= best).join(F.broadcast(names), "item").select("item_id", "rank", "doc_id", "score")
 
 
 def search_documents(documents: DataFrame, items: DataFrame, best: int = BEST) -> DataFrame:
@@ -229,9 +230,7 @@ def search_documents(documents: DataFrame, items: DataFrame, best: int = BEST) -
     found = [_best_of_block(documents, terms.where(place == block), best) for block in range(blocks)]
     if not found:
         return documents.sparkSession.createDataFrame([], f"item_id {kind}, rank int, doc_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return reduce(DataFrame.unionByName, found).withColumn("rank", rank).where(F.col("rank") <= best).select(
-        "item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+    return reduce(DataFrame.unionByName, found)
 
 
 def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
