@@ -1,43 +1,58 @@
 """From raw documents to training sequences, in five stages.
 
-Each stage gets what the one before it kept. All but the last return the columns of the table of documents.
+Each stage gets what the one before it kept. All but the last return the columns of the table of documents. A stage
+writes what it decides about each row as a narrow table and removes everything else that it wrote on the way. Such a
+table has as many rows as the documents, so it is joined by merging at every size.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from windlog.llm import language, mixing, near_text, packing, secrets
-from windlog.llm.staging import documents_of, staged
+from windlog.llm.staging import discard, documents_of, settled, staged
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, since ids may be missing or repeated. It is written, so that all readers agree."""
-    return staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+def placed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key``: the file and row they are read from, since ids may be missing or repeated.
+
+    Documents that come from elsewhere are written first.
+    """
+    key = F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index").alias("row_key")
+    try:
+        return docs.select(*docs.columns, key)
+    except AnalysisException:
+        return staged(docs, "documents").select(*docs.columns, key)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows; ``lang`` becomes the identified one."""
-    rows = keyed(docs)
+    rows = placed(docs)
     key = F.col("row_key").alias("doc_id")
-    texts = rows.select(key, "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    found = language.identify(texts, language.fit(rows.select(key, "text", "lang"))).where("kept").select(F.col("doc_id").alias("key"), "language")
-    return rows.join(found, F.col("row_key") == F.col("key")).withColumn("lang", F.col("language")).select(docs.columns)
+
+    def found() -> DataFrame:
+        texts = rows.select(key, "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+        return language.identify(texts, language.fit(rows.select(key, "text", "lang"))).where("kept").select(F.col("doc_id").alias("key"), "language")
+    return rows.join(settled(spark, found, "known").hint("merge"), F.col("row_key") == F.col("key")).withColumn("lang", F.col("language")).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-copies, the one with the smallest id; repeated rows are copies too."""
-    rows = keyed(docs)
-    groups = near_text.near_copies(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("key"), "component_id", "n_shingles")
-    # Texts without words are nobody's near-copies, but rows that repeat one have its id.
-    repeated = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"]
-    kept = rows.select("row_key", "doc_id").join(groups, F.col("row_key") == F.col("key")).groupBy(
-        F.when(repeated, F.col("doc_id")).alias("id"), F.when(~repeated, F.col("component_id")).alias("component")).agg(first.alias("key"))
-    return rows.join(kept, F.col("row_key") == F.col("key"), "left_semi").select(docs.columns)
+    rows = placed(docs)
+
+    def kept() -> DataFrame:
+        numbered = staged(rows.select("row_key", "doc_id", "text", F.monotonically_increasing_id().alias("number")), "numbered")
+        groups = near_text.near_copies(numbered.select(F.col("number").alias("doc_id"), "text")).select(
+            F.col("doc_id").alias("of"), "component_id", "n_shingles")
+        # Texts without words are nobody's near-copies, but rows that repeat one have its id.
+        repeated = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number", "row_key"))["row_key"]
+        return numbered.select("number", "row_key", "doc_id").join(groups, F.col("number") == F.col("of")).groupBy(
+            F.when(repeated, F.col("doc_id")).alias("id"), F.when(~repeated, F.col("component_id")).alias("component")).agg(first.alias("key")).select("key")
+    return rows.join(settled(spark, kept, "kept").hint("merge"), F.col("row_key") == F.col("key"), "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +63,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    rows = keyed(docs)
-    copies = mixing.mix_sources(rows.select(F.col("row_key").alias("doc_id"), "text", "source")).where("copies > 0").select(
-        F.col("doc_id").alias("key"), "copies")
-    return rows.join(copies, F.col("row_key") == F.col("key")).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    whole = F.struct(*docs.columns).alias("document")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", "source", whole)
+    return mixing.mix_sources(rows, others=("document",)).where("copies > 0").select(
+        "document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +85,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table of documents; each result is written before the next stage reads it."""
-    docs = documents_of(spark, sf_dir)
+    docs, before = documents_of(spark, sf_dir), []
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), "corpus")
+        discard(*before)
+        before = [docs]
     return docs

@@ -122,11 +122,11 @@ def _sized(documents: DataFrame, prior: str | None) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), percent: int = 150, most: int = 2,
-                prior: str | None = None) -> DataFrame:
+                prior: str | None = None, others: tuple[str, ...] = ()) -> DataFrame:
     """How often each document enters a mix whose sources meet their word targets.
 
     Reads ``doc_id``, ``text``, ``source`` and, if named, a positive ``prior`` preference; other columns are
-    ignored. Returns one row for each input row: doc_id, source, size (words), source_size, target, copies (0 to
+    ignored, but for those in ``others``, which are returned as well. Returns one row for each input row: doc_id, source, size (words), source_size, target, copies (0 to
     ``most``), taken (size times copies) and rate. Null sources form one source, the last. A null text has size 0 and no
     copies, nor has any document of an empty source. Choices follow from the rows alone, so reruns agree, and
     repeated rows are treated alike. An empty table gives no rows.
@@ -137,8 +137,10 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), perc
     plan = staged(balance(sized, word_targets(totals, weights, percent, most), most), "mix")
     more = (F.col("rank") <= F.col("last")) | F.coalesce(F.col("ticket") == F.col("filler"), F.lit(False))
     copies = F.col("whole") + F.when(more & (F.col("whole") < most), 1).otherwise(0)
-    return rated(sized, plan, most).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int")).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "rate")
+    # Sizes are measured again rather than joined, so that long columns stay where they are.
+    rows = _sized(documents.select(*columns, *others), prior) if others else sized
+    return rated(rows, plan, most).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int")).select(
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "rate", *others)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

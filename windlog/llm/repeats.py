@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from windlog.llm.staging import documents_of, staged
+from windlog.llm.staging import discard, documents_of, staged
 from windlog.llm.words import TextSlice, slices
 
 LENGTH = 200
@@ -113,21 +113,30 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     place, found = ["doc_id", "start", "windows"], []
-    texts = documents.where("doc_id IS NOT NULL")
+    texts, read = documents.where("doc_id IS NOT NULL"), []
     for gram in ANCHORS:
-        runs = staged(texts.mapInArrow(_finder(gram), "doc_id long, start long, windows long, anchor long, run long"), "runs")
+        runs = texts.mapInArrow(_finder(gram), "doc_id long, start long, windows long, anchor long, run long")
+        if gram == LENGTH:  # every window is its own anchor
+            runs = staged(runs.select("doc_id", "start", "anchor"), "windows")
+            discard(*read)
+            again = runs.groupBy(F.col("anchor").alias("of")).count().where("count > 1").select("of")
+            found.append(staged(runs.join(again, F.col("anchor") == F.col("of")).select("doc_id", "start", F.lit(1).cast("long").alias("windows")), "repeated"))
+            discard(runs)
+            break
+        runs = staged(runs, "runs")
+        discard(*read)
         again = runs.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("n"), (F.min("run") == F.max("run")).alias("equal")).where("n > 1")
         again = staged(runs.join(again, F.col("anchor") == F.col("of")).select(*place, "run", "equal"), "repeated-runs")
-        found.append(again.where("equal").select(place))
-        if gram == LENGTH:
-            break
+        discard(runs)
+        found.append(staged(again.where("equal").select(place), "repeated"))
         # One run of each kind, chosen by its place; a kind that occurs twice is repeated as a whole.
         mixed = again.where("NOT equal")
         kinds = mixed.groupBy(F.col("run").alias("of")).agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
         mixed = staged(mixed.join(kinds, F.col("run") == F.col("of")).select(*place, "run", "n", "doc"), "mixed-runs")
-        found.append(mixed.where("n > 1").select(place))
+        discard(again)
+        found.append(staged(mixed.where("n > 1").select(place), "repeated"))
         chosen = mixed.where("doc_id = doc").groupBy("doc_id", "run", "windows").agg(F.min("start").alias("start"))
-        texts = documents.join(_listed(chosen, "runs"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs")
+        texts, read = documents.join(_listed(chosen, "runs"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "runs"), [mixed]
     spans = _listed(reduce(DataFrame.unionByName, found), "spans")
     return documents.join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

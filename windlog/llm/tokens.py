@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from windlog.llm.words import byte_view
 
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
