@@ -46,3 +46,29 @@ def test_kafka_options():
     assert src == {"kafka.bootstrap.servers": "b:9092", "subscribe": "service-logs", "startingOffsets": "latest",
                    "failOnDataLoss": "false", "minPartitions": "48"}
     assert topic.kafka_sink_options("b:9092")["kafka.acks"] == "all"
+
+
+def test_registering_again_changes_nothing(spark, sf0001):
+    from windlog.plans import lake as plan
+    first = plan.register_log_table(spark, sf0001)
+    rows, files = first.count(), sorted(first.inputFiles())
+    table = plan.archive_place(spark, sf0001)[1]
+    place = lake.table_location(spark, lake.DATABASE, table)
+    again = plan.register_log_table(spark, sf0001)
+    assert (again.count(), sorted(again.inputFiles()), lake.table_location(spark, lake.DATABASE, table)) == (rows, files, place)
+    # A query only reads.
+    totals = plan.log_table_sql(spark, sf0001).collect()
+    assert sum(r.events for r in totals) == rows
+    assert plan.log_table_sql(spark, sf0001, "SELECT count(*) AS n FROM {table}").first().n == rows
+    assert sorted(spark.table(f"{lake.DATABASE}.{table}").inputFiles()) == files
+
+
+def test_a_table_of_another_owner_is_left_alone(spark, scratch):
+    import pytest
+    lake.archive_batch(parse_logs(records(spark, [event(1)])), scratch + "/mine")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.DATABASE}")
+    spark.sql(f"CREATE TABLE {lake.DATABASE}.theirs (x INT) USING json LOCATION '{scratch}/theirs'")
+    with pytest.raises(ValueError, match="belongs to"):
+        lake.register_log_table(spark, scratch + "/mine", table="theirs")
+    assert lake.table_location(spark, lake.DATABASE, "theirs").endswith("/theirs")
+    spark.sql(f"DROP TABLE {lake.DATABASE}.theirs")

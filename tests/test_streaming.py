@@ -9,6 +9,7 @@ from tests.builders import at, event
 from windlog.sources.results import CountStores
 from windlog.streaming import live_counts as LC
 from windlog.streaming import live_stats as LS
+from windlog.streaming.snapshots import SnapshotStore
 from windlog.schemas import RAW_RECORD
 
 NOW = {"availableNow": True}
@@ -121,17 +122,17 @@ def test_live_statistics_streams(spark, scratch):
     vals = [[(i, f"s{i % 3}", "ERROR" if i % 4 == 0 else "INFO") for i in range(b * 30, b * 30 + 30)]
             for b in range(3)]
     _land(spark, scratch + "/in", vals)
-    snaps = LS.SnapshotStore(spark, scratch + "/stats")
+    snaps = SnapshotStore(spark, scratch + "/stats")
     LC.run_until_caught_up(spark, [LS.start_running_stats(_stream(spark, scratch + "/in"), snaps,
-                                                          scratch + "/ck1", trigger=NOW, partitions=2)])
+                                                          scratch + "/ck1", trigger=NOW)])
     counts = {(r.service, r.level): r.event_count for r in snaps.latest().collect()}
     assert sum(counts.values()) == 90
-    rate = LS.SnapshotStore(spark, scratch + "/rate")
+    rate = SnapshotStore(spark, scratch + "/rate")
     LC.run_until_caught_up(spark, [LS.start_error_rate_alarm(_stream(spark, scratch + "/in"), rate,
-                                                             scratch + "/ck2", trigger=NOW, partitions=2)])
+                                                             scratch + "/ck2", trigger=NOW)])
     r = rate.latest().first()
     assert (r.total, r.errors, r.error_rate, r.alarm) == (90, 23, 25.6, True)
-    feed = LS.SnapshotStore(spark, scratch + "/feed")
+    feed = SnapshotStore(spark, scratch + "/feed")
     LC.run_until_caught_up(spark, [LS.start_recent_feed(_stream(spark, scratch + "/in"), feed,
                                                         scratch + "/ck3", trigger=NOW)])
     rows = feed.latest().orderBy("rank").collect()

@@ -56,7 +56,8 @@ def _repeated_keys(records: DataFrame, max_keys: int):
     return repeats, repeats.limit(max_keys + 1).count()
 
 
-def _drop_repeats(records: DataFrame, repeats: DataFrame) -> DataFrame:
+def drop_repeats(records: DataFrame, repeats: DataFrame) -> DataFrame:
+    """One row per record, given the few keys that occur more than once; all other rows pass where they lie."""
     keys = F.broadcast(repeats)
     unique = records.join(keys, RECORD_KEY, "left_anti")
     repeated = records.join(keys, RECORD_KEY, "left_semi").distinct()
@@ -76,7 +77,7 @@ def distinct_records(records: DataFrame, max_broadcast_keys: int = MAX_BROADCAST
     repeats, n = _repeated_keys(records, max_broadcast_keys)
     if n == 0 or n > max_broadcast_keys:
         return records if n == 0 else records.distinct()
-    return _drop_repeats(records, repeats)
+    return drop_repeats(records, repeats)
 
 
 def parsed_narrow(records: DataFrame, *columns: str, max_broadcast_keys: int = MAX_BROADCAST_REPEATS) -> DataFrame:
@@ -92,7 +93,7 @@ def parsed_narrow(records: DataFrame, *columns: str, max_broadcast_keys: int = M
     if n == 0:
         base = records
     else:
-        base = _drop_repeats(records, repeats)
+        base = drop_repeats(records, repeats)
     return parse_logs(base, dedupe=False).select(*RECORD_KEY, *columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,47 +11,51 @@ from windlog.functions.json import to_log_json
 from windlog.operators.ingest import distinct_records, parse_logs
 from windlog.plans.sql import with_parsed
 from windlog.schemas import LOG_FIELD_NAMES
-from windlog.session import new_run_dir, prepare
+from windlog.session import new_run_dir, prepare, shared_dir
 from windlog.sources import lake, tables, topic
+from windlog.streaming.snapshots import SnapshotStore
 
 
-def backfill_lake(spark: SparkSession, tables_dir: str, location: str) -> None:
-    """Archive every record of the landed topic, once per (partition, offset), late or not."""
-    records = distinct_records(tables.log_records(spark, tables_dir))
-    lake.archive_batch(parse_logs(records, dedupe=False), location)
+def archive_place(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Where a landed topic is archived and the name of the table over it, the same in every run."""
+    topic_id = f"{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+    return f"{shared_dir(spark)}/lake/{topic_id}", f"{lake.TABLE}_{topic_id}"
+
+
+def backfill_lake(spark: SparkSession, tables_dir: str, archive: str) -> None:
+    """Archive the records of the landed topic that aren't in the archive yet, late ones too."""
+    lake.archive_new(tables.log_records(spark, tables_dir), f"{archive}/service_logs", SnapshotStore(spark, f"{archive}/offsets"))
 
 
 def _registered(spark: SparkSession, tables_dir: str) -> str:
-    location = new_run_dir(spark, "lake") + "/service_logs"
-    backfill_lake(spark, tables_dir, location)
-    current = lake.table_location(spark, lake.DATABASE, lake.TABLE)
-    if current is not None and current.rstrip("/") != location and not current.endswith(location):
-        kind = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{lake.DATABASE}`.`{lake.TABLE}`").collect()}["Type"]
-        if kind != "EXTERNAL":
-            raise ValueError(f"{lake.DATABASE}.{lake.TABLE} is a {kind.lower()} table of another owner")
-        # A table over an earlier archive moves to the new one; no table or file is removed.
-        spark.sql(f"ALTER TABLE `{lake.DATABASE}`.`{lake.TABLE}` SET LOCATION '{location}'")
-    name = lake.register_log_table(spark, location)
-    lake.register_log_table(spark, location)
+    archive, table = archive_place(spark, tables_dir)
+    backfill_lake(spark, tables_dir, archive)
+    name = lake.register_log_table(spark, f"{archive}/service_logs", table=table)
+    lake.refresh(spark, table=table)
     return name
 
 
 def register_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the lake, register the external table twice, and scan it."""
+    """Archive what is new on the topic, create the external table over the archive if it is absent, and scan it."""
     spark = prepare(spark)
     return spark.table(_registered(spark, tables_dir)).select(*LOG_FIELD_NAMES)
 
 
 def log_table_sql(spark: SparkSession, tables_dir: str, query: str | None = None) -> DataFrame:
-    """Ad-hoc SQL over the registered lake table; by default events and errors per service and level."""
+    """Ad-hoc SQL over the lake table; by default events and errors per service and level.
+
+    ``{table}`` in the query stands for the table's name. The topic is archived only if there is no table yet.
+    """
     spark = prepare(spark)
-    name = _registered(spark, tables_dir)
-    query = query or f"""
+    name = f"`{lake.DATABASE}`.`{archive_place(spark, tables_dir)[1]}`"
+    if not spark.catalog.tableExists(name):
+        _registered(spark, tables_dir)
+    query = query or """
         SELECT service, level, count(*) AS events,
                count_if(level = 'ERROR') AS errors,
                avg(response_time_ms) AS avg_response_ms
-        FROM {name} GROUP BY service, level"""
-    return lake.run_sql(spark, query)
+        FROM {table} GROUP BY service, level"""
+    return lake.run_sql(spark, query.replace("{table}", name))
 
 
 def publish_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from windlog.plans.sql import utc_wall, with_parsed
 from windlog.schemas import ERROR_COUNT_DOC
 from windlog.session import new_run_dir, prepare
 from windlog.sources import tables
+from windlog.sources.daystore import DayStore, STORE
 from windlog.sources.results import CountStores, LatestTable, path_exists
 
 SERIES = (("errors", "error_count_docs", "error_count"), ("requests", "request_count_docs", "request_count"))
@@ -60,6 +61,19 @@ def upsert_latest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both series in day files, closed days compacted: every row that the stores then hold."""
+    spark = prepare(spark)
+    store = DayStore(spark, new_run_dir(spark, "compaction") + "/counts")
+    store.append(_all_revisions(spark, tables_dir))
+    store.compact()
+    rows = store.read()
+    # One row per store.
+    return rows.join(store.newest(), STORE).select(
+        "series", "index_name", "batch_id", "window_start", "window_end", "service", "count",
+        store.closed(F.to_date("window_start")).alias("closed"))
+
+
 def result_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the error-count micro-batches, retry the last one, and read the store back.
 
@@ -227,3 +241,18 @@ RESULT_SCAN_SQL = utc_wall(RESULT_SCAN_SQL, 'window_start', 'window_end')
 UNION_RESULTS_SQL = utc_wall(UNION_RESULTS_SQL, 'window_start', 'window_end')
 COUNT_RECONCILIATION_SQL = utc_wall(COUNT_RECONCILIATION_SQL, 'window_start')
 REBUILD_COUNT_STORES_SQL = utc_wall(REBUILD_COUNT_STORES_SQL, 'window_start', 'window_end')
+
+
+STORE_COMPACTION_SQL = utc_wall("""
+WITH r AS (
+  SELECT 'errors' AS series, index_name, batch_id, window_start, window_end, service, error_count AS "count" FROM error_count_docs
+  UNION ALL SELECT 'requests', index_name, batch_id, window_start, window_end, service, request_count FROM request_count_docs
+), c AS (
+  SELECT *, max(window_start) OVER (PARTITION BY series, index_name)
+            >= date_trunc('day', window_start AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' + INTERVAL '1 day 20 seconds' AS closed FROM r
+)
+SELECT * FROM c WHERE NOT closed
+UNION ALL
+SELECT * FROM (SELECT DISTINCT * FROM c WHERE closed)
+QUALIFY row_number() OVER (PARTITION BY series, index_name, window_start, service ORDER BY batch_id DESC) = 1
+""", "window_start", "window_end")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,23 +29,38 @@ def archive_batch(parsed: DataFrame, location: str, partition_by_date: bool = Fa
     writer.json(location)
 
 
-def archive_stream(parsed_stream: DataFrame, location: str, checkpoint: str, partition_by_date: bool = False,
-                   trigger: dict | None = None, query_name: str | None = None):
-    """Land a parsed stream in the lake as JSON lines; the file sink's log and the
-    checkpoint make a restart neither lose nor repeat records."""
-    writer = (lake_rows(parsed_stream, partition_by_date).writeStream.format("json")
-              .option("path", location).option("checkpointLocation", checkpoint).outputMode("append"))
-    if partition_by_date:
-        writer = writer.partitionBy("event_date")
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
-    return writer.start()
+def archive_new(records: DataFrame, location: str, received) -> None:
+    """Land the records of a batch frame that the lake doesn't hold yet; running it again adds nothing."""
+    from windlog.operators.ingest import parse_logs
+    from windlog.operators.offsets import RUN_SCHEMA, merge_runs, offset_runs, unseen
+
+    known, number = received.latest(), received.next_id()
+    known = records.sparkSession.createDataFrame([], RUN_SCHEMA) if known is None else known
+    fresh = unseen(records, known)
+    if number and fresh.isEmpty():
+        return
+    lake_rows(parse_logs(fresh, dedupe=False)).write.mode("overwrite").json(f"{location}/batch-{number:010d}")
+    received.write(merge_runs(known, offset_runs(records)).coalesce(1), number)
+
+
+def archive_records(records: DataFrame, location: str, received, checkpoint: str, trigger: dict | None = None):
+    """Land every record of a raw stream in the lake as JSON lines, each once, late or not.
+
+    A micro-batch writes a folder of its own, which it writes again if it is repeated. ``received`` keeps the offsets
+    that have landed.
+    """
+    from windlog.operators.ingest import parse_logs
+    from windlog.streaming.deliveries import each_once
+
+    def land(fresh: DataFrame, batch_id: int) -> None:
+        lake_rows(parse_logs(fresh, dedupe=False)).write.mode("overwrite").json(f"{location}/batch-{batch_id:010d}")
+    return (records.writeStream.queryName("archive").foreachBatch(each_once(received, land)).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
 def read_lake(spark: SparkSession, location: str) -> DataFrame:
     """The lake read back with the fixed six-field schema."""
-    return spark.read.schema(LOG_FIELDS).json(location)
+    return spark.read.schema(LOG_FIELDS).option("recursiveFileLookup", "true").json(location)
 
 
 def _columns_ddl() -> str:
@@ -67,15 +84,19 @@ def table_location(spark: SparkSession, database: str, table: str) -> str | None
 def register_log_table(spark: SparkSession, location: str, database: str = DATABASE, table: str = TABLE) -> str:
     """Create the database and the external JSON table over ``location`` if they are absent.
 
-    Running it again changes nothing. The table is external: dropping it
+    Running it again changes nothing, and a table of that name over another location is never touched: that
+    raises an error. The table is external: dropping it
     keeps the files. Files landed later show after ``REFRESH TABLE``.
     """
+    current = table_location(spark, database, table)
+    if current is not None and urlparse(current).path.rstrip("/") != urlparse(location).path.rstrip("/"):
+        raise ValueError(f"{database}.{table} belongs to {current}, not to {location}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT 'Archived service logs'")
     escaped = location.replace("'", "\\'")
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS `{database}`.`{table}` (
           {_columns_ddl()}
-        ) USING json
+        ) USING json OPTIONS (recursiveFileLookup 'true')
         COMMENT 'Service log events archived from the log topic'
         LOCATION '{escaped}'""")
     return f"`{database}`.`{table}`"

@@ -49,6 +49,13 @@ def _doc_schema(count_cols) -> StructType:
     return StructType(base.fields + [StructField(c, LongType(), True) for c in cols[1:]])
 
 
+def folder_values(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Values of the folders ``name=value`` in ``folder``."""
+    fs, p = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [n.split("=", 1)[1] for n in names if n.startswith(name + "=")]
+
+
 class CountStores:
     """The count stores under ``root``, plus their checkpoint folders."""
 
@@ -64,10 +71,7 @@ class CountStores:
                        for value in self._values(folder, GENERATION)})
 
     def _values(self, folder: str, name: str) -> list[str]:
-        """Values of the folders ``name=value`` in ``folder``."""
-        fs, p = _fs(self.spark, folder)
-        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-        return [n.split("=", 1)[1] for n in names if n.startswith(name + "=")]
+        return folder_values(self.spark, folder, name)
 
     def _check_block_size(self) -> None:
         """Record the block size at the first write; refuse another one, which would overwrite blocks."""

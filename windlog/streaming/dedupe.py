@@ -1,9 +1,6 @@
-"""Drop re-delivered records from a stream without unbounded state.
+"""Drop re-delivered records inside a query that has a watermark.
 
-A record is one (partition, offset). By default every key stays in state, so a
-record is never lost, however late its topic partition arrives. With a delay,
-keys leave the state once the watermark passes them, which bounds it, and
-records older than the watermark are dropped.
+Keys leave the state once the watermark passes them. Jobs without a watermark use :mod:`windlog.streaming.deliveries`.
 """
 
 from __future__ import annotations
@@ -12,20 +9,7 @@ from pyspark.sql import DataFrame
 
 from windlog.schemas import RECORD_KEY
 
-# How long after its arrival a record may be delivered again; None is any time, and keeps every record.
-REDELIVERY_DELAY: str | None = None
 
-
-def drop_redelivered(records: DataFrame, delay: str | None = REDELIVERY_DELAY, time_col: str = "broker_ts",
-                     watermarked: bool = False) -> DataFrame:
-    """Keep the first delivery of each (partition, offset).
-
-    Without ``watermarked`` a watermark on ``time_col`` is added first; set it
-    when the frame already carries the query's one watermark (a query may not
-    redefine its watermark).
-    """
-    if not watermarked and delay is None:
-        return records.dropDuplicates(RECORD_KEY)
-    if not watermarked:
-        records = records.withWatermark(time_col, delay)
+def drop_redelivered(records: DataFrame) -> DataFrame:
+    """Keep the first delivery of each (partition, offset) of a stream that carries the query's watermark."""
     return records.dropDuplicatesWithinWatermark(RECORD_KEY)

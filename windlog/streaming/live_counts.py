@@ -57,7 +57,7 @@ def _counted(parsed: DataFrame, level: str | None, s: LiveSettings) -> DataFrame
     if level is not None:
         df = df.filter(F.col("level") == F.lit(level))
     df = df.withWatermark("event_time", s.watermark)
-    return drop_redelivered(df, watermarked=True) if s.drop_redelivered else df
+    return drop_redelivered(df) if s.drop_redelivered else df
 
 
 def error_counts_stream(parsed: DataFrame, s: LiveSettings | None = None) -> DataFrame:
@@ -124,6 +124,12 @@ def start_live_job(records: DataFrame, stores: CountStores, s: LiveSettings | No
     return [errors, requests]
 
 
+def start_request_counts(records: DataFrame, stores: CountStores, s: LiveSettings | None = None):
+    """Start the request query alone."""
+    s = s or LiveSettings()
+    return _start(request_counts_stream(parsed_stream(after_rebuild(records, stores)), s), stores, s.request_index, "request_counts", s)
+
+
 def start_combined(records: DataFrame, stores: CountStores, index_name: str = "combined-counts",
                    s: LiveSettings | None = None):
     """One stateful query with one watermark counting requests and errors together."""

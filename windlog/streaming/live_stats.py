@@ -1,79 +1,56 @@
 """Live statistics kept current as records arrive: counts per (service, level),
 the all-time error rate with its alarm, and the 50-event recent feed.
 
-Counts never expire and event time plays no part, so late records count.
+Counts never expire and event time plays no part, so late records count, each once however often it is delivered.
 Each trigger stores a snapshot under its batch id; a replayed batch id
 rewrites the same snapshot and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlog import config
 from windlog.operators import stats
 from windlog.operators.ingest import parse_logs
 from windlog.schemas import ARRIVAL_ORDER, LOG_FIELD_NAMES
-from windlog.streaming import state_partitions
-from windlog.streaming.dedupe import REDELIVERY_DELAY, drop_redelivered
+from windlog.streaming.deliveries import each_once
+from windlog.streaming.snapshots import SnapshotStore
 
 
-class SnapshotStore:
-    """Per-batch snapshots in a Parquet dataset partitioned by batch_id; readers take the newest."""
+def _offsets(store: SnapshotStore) -> SnapshotStore:
+    """Where a statistic notes which records it has counted."""
+    return SnapshotStore(store.spark, store.path + "-offsets")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
 
-    def write(self, snapshot: DataFrame, batch_id: int) -> None:
-        (snapshot.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
-
-    def latest(self) -> DataFrame | None:
-        from windlog.sources.results import path_exists
-        if not path_exists(self.spark, self.path):
-            return None
-        df = self.spark.read.parquet(self.path)
-        newest = df.agg(F.max("batch_id")).scalar()
-        return df.filter(F.col("batch_id") == newest).drop("batch_id")
-
-
-def _events(records: DataFrame, delay: str | None = REDELIVERY_DELAY) -> DataFrame:
-    return parse_logs(drop_redelivered(records, delay), dedupe=False)
-
-
-def running_pair_counts(records: DataFrame, delay: str | None = REDELIVERY_DELAY) -> DataFrame:
-    """A complete-mode aggregate of events per (service, level)."""
-    return _events(records, delay).groupBy("service", "level").agg(F.count(F.lit(1)).alias("event_count"))
+def _start(records: DataFrame, name: str, handle, checkpoint: str, trigger: dict | None):
+    return (records.writeStream.queryName(name).foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": config.TRIGGER_INTERVAL})).start())
 
 
-def running_totals(records: DataFrame, delay: str | None = REDELIVERY_DELAY, level: str = config.ERROR_LEVEL) -> DataFrame:
-    """A complete-mode one-row aggregate: total records and errors so far."""
-    return _events(records, delay).agg(F.count(F.lit(1)).alias("total"),
-                                       F.count_if(F.col("level") == F.lit(level)).alias("errors"))
+def _added(store: SnapshotStore, counts: DataFrame, batch_id: int, *keys: str) -> DataFrame:
+    """The counts of a batch added to those of all batches before it."""
+    before, columns = store.before(batch_id), [c for c in counts.columns if c not in keys]
+    both = counts if before is None else before.select(*counts.columns).unionByName(counts)
+    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
 
 
-def start_running_stats(records: DataFrame, store: SnapshotStore, checkpoint: str, trigger: dict | None = None,
-                        partitions: int | None = None):
+def start_running_stats(records: DataFrame, store: SnapshotStore, checkpoint: str, trigger: dict | None = None):
     """Publish the complete (service, level) counts at every trigger."""
-    with state_partitions(records.sparkSession, partitions):
-        return (running_pair_counts(records).writeStream.outputMode("complete").queryName("running_stats")
-            .foreachBatch(lambda df, bid: store.write(df, bid))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": config.TRIGGER_INTERVAL})).start())
+    def count(fresh: DataFrame, batch_id: int) -> None:
+        pairs = parse_logs(fresh, dedupe=False).groupBy("service", "level").agg(F.count(F.lit(1)).alias("event_count"))
+        store.write(_added(store, pairs, batch_id, "service", "level").coalesce(1), batch_id)
+    return _start(records, "running_stats", each_once(_offsets(store), count), checkpoint, trigger)
 
 
-def start_error_rate_alarm(records: DataFrame, store: SnapshotStore, checkpoint: str,
-                           trigger: dict | None = None, partitions: int | None = None):
+def start_error_rate_alarm(records: DataFrame, store: SnapshotStore, checkpoint: str, trigger: dict | None = None,
+                           level: str = config.ERROR_LEVEL):
     """Publish total, errors, rounded error rate and alarm at every trigger."""
-    def write(df: DataFrame, bid: int) -> None:
-        store.write(df.select("total", "errors", *stats.rate_columns()), bid)
-    with state_partitions(records.sparkSession, partitions):
-        return (running_totals(records).writeStream.outputMode("complete").queryName("error_rate_alarm")
-            .foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": config.TRIGGER_INTERVAL})).start())
+    def count(fresh: DataFrame, batch_id: int) -> None:
+        totals = parse_logs(fresh, dedupe=False).agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("level") == F.lit(level)).alias("errors"))
+        store.write(_added(store, totals, batch_id).select("total", "errors", *stats.rate_columns()), batch_id)
+    return _start(records, "error_rate_alarm", each_once(_offsets(store), count), checkpoint, trigger)
 
 
 def feed_update(previous: DataFrame | None, batch: DataFrame, n: int = config.FEED_LENGTH) -> DataFrame:
@@ -99,24 +76,11 @@ def start_recent_feed(records: DataFrame, store: SnapshotStore, checkpoint: str,
     replayed batch id rewrites the same feed.
     """
     def write(batch: DataFrame, bid: int) -> None:
-        previous = _feed_before(store, bid)
+        previous = store.before(bid)
         # The batch is read twice (its keys, then its newest records); keep it for the write.
         batch = batch.persist()
         try:
             store.write(feed_update(previous, batch, n), bid)
         finally:
             batch.unpersist()
-    return (records.writeStream.queryName("recent_feed").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": config.TRIGGER_INTERVAL})).start())
-
-
-def _feed_before(store: SnapshotStore, bid: int) -> DataFrame | None:
-    from windlog.sources.results import path_exists
-    if not path_exists(store.spark, store.path):
-        return None
-    df = store.spark.read.parquet(store.path).filter(F.col("batch_id") < F.lit(int(bid)))
-    newest = df.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    return df.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id", "rank")
+    return _start(records, "recent_feed", write, checkpoint, trigger)
