@@ -20,8 +20,8 @@ from windlog.llm.staging import documents_of, staged
 from windlog.llm.tokens import encoder
 
 DIMENSIONS, CURVE_BITS = 4, 12
-#: Texts are encoded in groups of about this many rows, so a worker holds few ids at once.
-ROWS = 3000
+#: Texts are encoded in groups of this many rows, and pieces handed on in others, so a worker holds few ids at once.
+ENCODED, ROWS = 500, 3000
 _SEQUENCES_BITS = 40
 
 
@@ -55,8 +55,8 @@ def _placer(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         size = max(words.tokenizer.get_vocab_size(), end_id + 1)
         directions = np.random.default_rng(DIMENSIONS).uniform(-1, 1, (size, DIMENSIONS)).astype(np.float32)
         for batch in batches:
-            for row in range(0, len(batch), ROWS):
-                part = batch.slice(row, ROWS)
+            for row in range(0, len(batch), ENCODED):
+                part = batch.slice(row, ENCODED)
                 ids, counts = words.encode(part.column("text"))
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, end_id)

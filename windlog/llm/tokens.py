@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from windlog.llm.words import byte_view
 
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+_AT_ONCE = 1000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
@@ -52,7 +53,9 @@ class WordEncoder:
         """The ids of the words in order, and how many each word has."""
         plain = np.fromiter((w.isascii() and w.isalpha() for w in words), bool, len(words))
         spell, encode = self.tokenizer.model.tokenize, self.tokenizer.encode_batch_fast
-        rest = iter(encode([w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False))
+        odd = [w for w, p in zip(words, plain, strict=True) if not p]
+        # An encoding takes far more memory than its ids, so few exist at once.
+        rest = chain.from_iterable(encode(odd[k:k + _AT_ONCE], add_special_tokens=False) for k in range(0, len(odd), _AT_ONCE))
         ids = [[t.id for t in spell(w)] if p else next(rest).ids for w, p in zip(words, plain, strict=True)]
         return np.fromiter(chain.from_iterable(ids), self.dtype), np.fromiter(map(len, ids), np.int64, len(ids))
 
