@@ -1,6 +1,8 @@
 """Physical plans: no Python in the hot path, pruned scans, bounded broadcasts, no global sorts."""
 
+from windlog.operators.stats import arrival_keys
 from windlog.plans import dashboard, logs, requests, stats
+from windlog.sources import tables
 
 
 def _plan(df) -> str:
@@ -20,7 +22,7 @@ def test_catalog_is_broadcast(spark, sf001):
 
 
 def test_recent_feed_uses_bounded_top_k(spark, sf001):
-    text = _plan(stats.recent_logs(spark, sf001))
+    text = _plan(arrival_keys(tables.log_records(spark, sf001), 50))
     assert "WindowGroupLimit" in text
 
 

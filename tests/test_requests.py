@@ -104,3 +104,34 @@ def test_failed_publish_leaves_the_counts(spark, scratch):
     with pytest.raises(Exception):
         publish_events(events, LandingTopic(scratch + "/file/topic"), counts)
     assert spark.read.parquet(counts).agg(F.sum("event_count")).first()[0] == n
+
+
+def test_rejects_have_a_table_that_reruns_keep(spark, sf001, scratch):
+    from windlog import config
+    from windlog.plans import requests as plan
+    spark.conf.set(config.REJECTS_CONF, scratch + "/rejects")
+    try:
+        validated = plan.validate_requests(spark, sf001)
+        expected = {(r.request_id, r.reject_reason) for r in validated.filter("reject_reason is not null").collect()}
+        plan.validate_requests(spark, sf001)
+        rows = spark.read.parquet(scratch + "/rejects").collect()
+        assert expected and len(rows) == len(expected) and {(r.request_id, r.reject_reason) for r in rows} == expected
+    finally:
+        spark.conf.unset(config.REJECTS_CONF)
+
+
+def test_names_come_from_the_session(spark):
+    import pytest
+    from windlog import config
+    from windlog.sources import topic
+    from windlog.streaming.live_counts import LiveSettings
+    assert (topic.topic_name(spark), LiveSettings.of(spark).error_index) == ("service-logs", "error-counts")
+    with pytest.raises(ValueError, match="brokers"):
+        topic.broker_list(spark)
+    for name, value in ((config.TOPIC_CONF, "logs-2"), (config.ERROR_INDEX_CONF, "errors-2"), (config.BROKERS_CONF, "b:1")):
+        spark.conf.set(name, value)
+    try:
+        assert (topic.topic_name(spark), LiveSettings.of(spark).error_index, topic.broker_list(spark)) == ("logs-2", "errors-2", "b:1")
+    finally:
+        for name in (config.TOPIC_CONF, config.ERROR_INDEX_CONF, config.BROKERS_CONF):
+            spark.conf.unset(name)

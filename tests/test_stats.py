@@ -69,3 +69,12 @@ def test_counts_sum_to_total(spark, sf001):
     total = plan.total_events(spark, sf001).first().total
     for fn in (plan.counts_by_service, plan.counts_by_level):
         assert fn(spark, sf001).agg(F.sum("event_count")).first()[0] == total
+
+
+def test_feed_reads_payloads_only_near_the_end(spark, sf0001):
+    from windlog.operators.stats import records_by_arrival
+    from windlog.sources import tables
+    hits = records_by_arrival(tables.log_records(spark, sf0001, spread=False), 5)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(broker_ts," in plan
+    assert hits.select("partition", "offset").distinct().count() == 5

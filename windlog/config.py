@@ -12,6 +12,14 @@ WATERMARK_DELAY = "20 seconds"
 # Micro-batch trigger of the live queries.
 TRIGGER_INTERVAL = "10 seconds"
 
+# Session settings that name the brokers, the topic, the two count stores and the table of rejected requests.
+BROKERS_CONF = "spark.windlog.brokers"
+TOPIC_CONF = "spark.windlog.topic"
+ERROR_INDEX_CONF = "spark.windlog.index.errors"
+REQUEST_INDEX_CONF = "spark.windlog.index.requests"
+REJECTS_CONF = "spark.windlog.rejects"
+TOPIC = "service-logs"
+
 # Names of the two count stores and the level that counts as an error.
 ERROR_INDEX = "error-counts"
 REQUEST_INDEX = "request-counts"

@@ -41,13 +41,21 @@ def merge_runs(*runs: DataFrame) -> DataFrame:
     return _joined(both).select(*RUN)
 
 
-def offset_runs(records: DataFrame) -> DataFrame:
-    """The runs of a table or micro-batch of raw records. Only positions and arrival times are read."""
-    offsets = records.groupBy("partition", "offset").agg(
+def block_runs(records: DataFrame) -> DataFrame:
+    """The runs of a table or micro-batch of raw records, cut at the ends of blocks, for :func:`merge_runs`.
+
+    Only positions and arrival times are read, and they are shuffled once.
+    """
+    placed = records.select("partition", "offset", "broker_ts", F.floor(F.col("offset") / BLOCK).alias("_block")).repartition("partition", "_block")
+    offsets = placed.groupBy("partition", "_block", "offset").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("broker_ts").alias("first_arrival"), F.max("broker_ts").alias("last_arrival"))
-    single = offsets.select("partition", F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"), "deliveries",
-                            "first_arrival", "last_arrival", F.floor(F.col("offset") / BLOCK).alias("_block"))
-    return merge_runs(_joined(single, "_block"))
+    return _joined(offsets.select("partition", F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"), "deliveries",
+                                  "first_arrival", "last_arrival", "_block"), "_block")
+
+
+def offset_runs(records: DataFrame) -> DataFrame:
+    """The runs of a table or micro-batch of raw records."""
+    return merge_runs(block_runs(records))
 
 
 def unseen(records: DataFrame, runs: DataFrame) -> DataFrame:

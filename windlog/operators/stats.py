@@ -68,8 +68,17 @@ def arrival_keys(records: DataFrame, n: int, newest: bool = True) -> DataFrame:
 
 
 def records_by_arrival(records: DataFrame, n: int, newest: bool = True) -> DataFrame:
-    """The raw rows (one per record) of the ``n`` records first or last in arrival order."""
-    keys = arrival_keys(records, n, newest)
+    """The raw rows (one per record) of the ``n`` records first or last in arrival order.
+
+    The keys are found first, from positions and arrival times alone. Their arrival time then bounds the second scan
+    as a literal, so payloads are read only from the row groups that can hold them.
+    """
+    spark, arrived = records.sparkSession, F.unix_micros("broker_ts").alias("arrived")
+    rows = arrival_keys(records, n, newest).select(*RECORD_KEY, arrived).collect()  # at most n
+    keys = spark.createDataFrame([(r.partition, r.offset) for r in rows], "partition int, offset long")
+    if rows:
+        bound = F.timestamp_micros(F.lit((min if newest else max)(r.arrived for r in rows)))
+        records = records.filter(F.col("broker_ts") >= bound if newest else F.col("broker_ts") <= bound)
     # The key side holds at most n rows, so broadcasting it is bounded.
     hits = records.join(F.broadcast(keys.select(*RECORD_KEY)), RECORD_KEY, "left_semi")
     return hits

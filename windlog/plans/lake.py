@@ -61,15 +61,15 @@ def log_table_sql(spark: SparkSession, tables_dir: str, query: str | None = None
 def publish_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish every record with an event time as an unkeyed JSON message.
 
-    The value holds the non-NULL fields in schema order. Messages go to a
-    landing topic in a fresh run folder and are read back from it.
+    The value holds the non-NULL fields in schema order. Messages go to a landing
+    topic, with the name from the session's settings, in a fresh run folder and are read back from it.
     """
     spark = prepare(spark)
     records = distinct_records(tables.log_records(spark, tables_dir))
     events = parse_logs(records, dedupe=False).filter(F.col("event_time").isNotNull())
     messages = events.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                              to_log_json().alias("value"))
-    landing = topic.LandingTopic(new_run_dir(spark, "publish") + "/topic")
+    landing = topic.LandingTopic(f"{new_run_dir(spark, 'publish')}/{topic.topic_name(spark)}")
     landing.publish(messages, extra_columns=["source_partition", "source_offset"])
     return landing.read(spark).select(F.col("source_partition").alias("partition"),
                                       F.col("source_offset").alias("offset"), "key",

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windlog import config
 from windlog.operators import scenarios as S
-from windlog.session import new_run_dir, prepare
+from windlog.session import new_run_dir, prepare, shared_dir
 from windlog.sources import tables, topic
 
 SYNTHETIC_ROWS = 1_000_000
@@ -19,10 +20,21 @@ def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     return S.validate_requests(tables.log_requests(spark, tables_dir), catalog), catalog
 
 
+def rejects_path(spark: SparkSession) -> str:
+    """The table of rejected requests: the path in the session's settings, or one under the shared folder."""
+    return spark.conf.get(config.REJECTS_CONF, None) or f"{shared_dir(spark)}/rejected_requests"
+
+
+def _keep_rejects(spark: SparkSession, validated: DataFrame) -> None:
+    """Put rejected requests into their table, by day; validating the same days again replaces them."""
+    (S.rejected(validated).withColumn("day", F.to_date("requested_at")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(rejects_path(spark)))
+
+
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request with its reject reason or effective event count; rejected ones also go to their own table."""
     validated, _ = _validated(prepare(spark), tables_dir)
-    S.rejected(validated).write.parquet(f"{new_run_dir(spark, 'requests')}/rejected_requests")
+    _keep_rejects(spark, validated)
     return validated.select("request_id", "reject_reason", "effective_count")
 
 
@@ -58,7 +70,7 @@ def inject_requests(spark: SparkSession, tables_dir: str, seed: int = SEED) -> D
     spark = prepare(spark)
     validated, catalog = _validated(spark, tables_dir)
     run = new_run_dir(spark, "inject")
-    S.rejected(validated).write.parquet(f"{run}/rejected_requests")
+    _keep_rejects(spark, validated)
     landing = topic.LandingTopic(f"{run}/topic")
     publish_events(S.expand_requests(validated, catalog, seed), landing, f"{run}/published_counts")
     return landing.read(spark).select("request_id", "event_no", F.col("value").cast("string").alias("value"))

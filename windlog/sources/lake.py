@@ -32,7 +32,7 @@ def archive_batch(parsed: DataFrame, location: str, partition_by_date: bool = Fa
 def archive_new(records: DataFrame, location: str, received) -> None:
     """Land the records of a batch frame that the lake doesn't hold yet; running it again adds nothing."""
     from windlog.operators.ingest import parse_logs
-    from windlog.operators.offsets import RUN_SCHEMA, merge_runs, offset_runs, unseen
+    from windlog.operators.offsets import RUN_SCHEMA, block_runs, merge_runs, unseen
 
     known, number = received.latest(), received.next_id()
     known = records.sparkSession.createDataFrame([], RUN_SCHEMA) if known is None else known
@@ -40,7 +40,7 @@ def archive_new(records: DataFrame, location: str, received) -> None:
     if number and fresh.isEmpty():
         return
     lake_rows(parse_logs(fresh, dedupe=False)).write.mode("overwrite").json(f"{location}/batch-{number:010d}")
-    received.write(merge_runs(known, offset_runs(records)).coalesce(1), number)
+    received.write(merge_runs(known, block_runs(records)).coalesce(1), number)
 
 
 def archive_records(records: DataFrame, location: str, received, checkpoint: str, trigger: dict | None = None):

@@ -10,10 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windlog.config import BROKERS_CONF, TOPIC, TOPIC_CONF
 from windlog.schemas import RAW_RECORD
 from windlog.sources.results import path_exists
 
-TOPIC = "service-logs"
+
+def topic_name(spark: SparkSession) -> str:
+    """The topic named by the session's settings."""
+    return spark.conf.get(TOPIC_CONF, TOPIC)
+
+
+def broker_list(spark: SparkSession) -> str:
+    """The brokers named by the session's settings."""
+    brokers = spark.conf.get(BROKERS_CONF, None)
+    if not brokers:
+        raise ValueError(f"name the brokers in {BROKERS_CONF} or as an argument")
+    return brokers
 
 
 def kafka_source_options(brokers: str, topic: str = TOPIC, starting: str = "latest",
@@ -35,28 +47,30 @@ def kafka_sink_options(brokers: str, topic: str = TOPIC) -> dict:
     return {"kafka.bootstrap.servers": brokers, "topic": topic, "kafka.acks": "all"}
 
 
-def read_kafka_stream(spark: SparkSession, brokers: str, topic: str = TOPIC,
+def read_kafka_stream(spark: SparkSession, brokers: str | None = None, topic: str | None = None,
                       min_partitions: int | None = None, starting: str = "latest") -> DataFrame:
     """The topic as a stream of raw records: partition, offset, broker_ts, value.
 
     A new query begins at ``starting``; take "earliest" for a live job that follows a rebuild of its stores.
     """
-    opts = kafka_source_options(brokers, topic, starting, min_partitions)
+    opts = kafka_source_options(brokers or broker_list(spark), topic or topic_name(spark), starting, min_partitions)
     raw = spark.readStream.format("kafka").options(**opts).load()
     return raw.select("partition", "offset", F.col("timestamp").alias("broker_ts"), "value")
 
 
-def read_kafka(spark: SparkSession, brokers: str, topic: str = TOPIC) -> DataFrame:
+def read_kafka(spark: SparkSession, brokers: str | None = None, topic: str | None = None) -> DataFrame:
     """The topic's retained records as a batch frame."""
-    raw = (spark.read.format("kafka").options(**kafka_source_options(brokers, topic, "earliest"))
+    opts = kafka_source_options(brokers or broker_list(spark), topic or topic_name(spark), "earliest")
+    raw = (spark.read.format("kafka").options(**opts)
            .option("endingOffsets", "latest").load())
     return raw.select("partition", "offset", F.col("timestamp").alias("broker_ts"), "value")
 
 
-def publish_kafka(messages: DataFrame, brokers: str, topic: str = TOPIC) -> None:
+def publish_kafka(messages: DataFrame, brokers: str | None = None, topic: str | None = None) -> None:
     """Write ``value`` (and a NULL key) to the topic."""
     out = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-    out.write.format("kafka").options(**kafka_sink_options(brokers, topic)).save()
+    spark = messages.sparkSession
+    out.write.format("kafka").options(**kafka_sink_options(brokers or broker_list(spark), topic or topic_name(spark))).save()
 
 
 def as_unkeyed(messages: DataFrame) -> DataFrame:

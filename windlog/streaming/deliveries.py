@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from windlog import config
-from windlog.operators.offsets import RUN_SCHEMA, ledger, merge_runs, offset_runs, unseen
+from windlog.operators.offsets import RUN_SCHEMA, block_runs, ledger, merge_runs, unseen
+from windlog.sources.tables import spread_small_scan
 from windlog.streaming.snapshots import SnapshotStore
 
 
@@ -24,10 +25,10 @@ def each_once(received: SnapshotStore, handle: Callable[[DataFrame, int], None])
     def callback(batch: DataFrame, batch_id: int) -> None:
         known = received.before(batch_id)
         known = batch.sparkSession.createDataFrame([], RUN_SCHEMA) if known is None else known
-        batch = batch.persist()
+        batch = spread_small_scan(batch).persist()
         try:
             handle(unseen(batch, known), batch_id)
-            received.write(merge_runs(known, offset_runs(batch)).coalesce(1), batch_id)
+            received.write(merge_runs(known, block_runs(batch)).coalesce(1), batch_id)
         finally:
             batch.unpersist()
     return callback

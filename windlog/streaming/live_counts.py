@@ -42,6 +42,13 @@ class LiveSettings:
     # open; without it, a re-delivered record counts again.
     drop_redelivered: bool = True
 
+    @classmethod
+    def of(cls, spark: SparkSession, **others) -> LiveSettings:
+        """Settings with the store names that the session names."""
+        names = {"error_index": spark.conf.get(config.ERROR_INDEX_CONF, config.ERROR_INDEX),
+                 "request_index": spark.conf.get(config.REQUEST_INDEX_CONF, config.REQUEST_INDEX)}
+        return cls(**names | others)
+
     def trigger_args(self) -> dict:
         return self.trigger or {"processingTime": config.TRIGGER_INTERVAL}
 
@@ -117,7 +124,7 @@ def start_live_job(records: DataFrame, stores: CountStores, s: LiveSettings | No
     After a rebuild, the topic must be read from its beginning: records already counted are skipped by offset.
     Wait with ``spark.streams.awaitAnyTermination()``: the job ends when either ends.
     """
-    s = s or LiveSettings()
+    s = s or LiveSettings.of(records.sparkSession)
     parsed = parsed_stream(after_rebuild(records, stores))
     errors = _start(error_counts_stream(parsed, s), stores, s.error_index, "error_counts", s)
     requests = _start(request_counts_stream(parsed, s), stores, s.request_index, "request_counts", s)
@@ -126,7 +133,7 @@ def start_live_job(records: DataFrame, stores: CountStores, s: LiveSettings | No
 
 def start_request_counts(records: DataFrame, stores: CountStores, s: LiveSettings | None = None):
     """Start the request query alone."""
-    s = s or LiveSettings()
+    s = s or LiveSettings.of(records.sparkSession)
     return _start(request_counts_stream(parsed_stream(after_rebuild(records, stores)), s), stores, s.request_index, "request_counts", s)
 
 
