@@ -64,3 +64,27 @@ def error_digest(records: DataFrame, *, level: str = config.ERROR_LEVEL) -> Data
     previous = F.when(day_before == F.date_sub("day", 1), F.lag("error_count").over(earlier)).otherwise(0)
     return days.select("day", "service", "pattern", "error_count", previous.alias("previous_count"),
                        day_before.isNull().alias("is_new"), "first_seen", "last_seen")
+
+
+def alert_thresholds(records: DataFrame, catalog: DataFrame, *, width_s: int = BUCKET_S, warning: int = config.WARNING_ABOVE,
+                     critical: int = config.CRITICAL_ABOVE, level: str = config.ERROR_LEVEL) -> DataFrame:
+    """Per known service: how many buckets the fixed thresholds grade, and thresholds that 1% and 0.1% of them would pass.
+
+    Buckets without errors count too, but only those with errors are rows; thresholds are read from how often each
+    number of errors occurs, so no list of buckets is gathered.
+    """
+    events = parsed_narrow(records, "event_time", "service", "level").filter(F.col("event_time").isNotNull())
+    events = events.withColumn("bucket", F.floor(F.unix_micros("event_time") / (width_s * 1_000_000)))
+    every = events.agg(F.coalesce(F.max("bucket") - F.min("bucket") + 1, F.lit(0)).alias("buckets"))
+    services = catalog.select("service").distinct()
+    errors = filter_level(events, level).groupBy("service", "bucket").agg(F.count(F.lit(1)).alias("errors"))
+    spread = errors.groupBy("service", "errors").agg(F.count(F.lit(1)).alias("times"))
+    spread = spread.unionByName(services.select("service", F.lit(0).cast("long").alias("errors"), F.lit(0).cast("long").alias("times")))
+    more = F.sum("times").over(Window.partitionBy("service").orderBy(F.desc("errors"))) - F.col("times")
+    # One row, so joining it to every number of errors costs nothing.
+    graded = spread.withColumn("more", more).join(F.broadcast(every)).groupBy("service", "buckets").agg(
+        F.sum(F.when((F.col("errors") > warning) & (F.col("errors") <= critical), F.col("times")).otherwise(0)).alias("warnings"),
+        F.sum(F.when(F.col("errors") > critical, F.col("times")).otherwise(0)).alias("criticals"),
+        F.min(F.when(F.col("more") * 100 <= F.col("buckets"), F.col("errors"))).alias("warning_above"),
+        F.min(F.when(F.col("more") * 1000 <= F.col("buckets"), F.col("errors"))).alias("critical_above"))
+    return graded.join(services, "service", "left_semi").select("service", "buckets", "warnings", "criticals", "warning_above", "critical_above")

@@ -20,6 +20,11 @@ def error_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.error_digest(tables.log_records(prepare(spark), tables_dir))
 
 
+def alert_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the fixed error thresholds fire for each service, and which would suit it."""
+    return incidents.alert_thresholds(tables.log_records(prepare(spark), tables_dir), tables.scenario_catalog(spark, tables_dir))
+
+
 def watermark_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that each watermark delay would put at risk, to choose the delay and find lagging producers."""
     return lateness.watermark_delay_report(tables.log_records(prepare(spark), tables_dir))
@@ -91,3 +96,19 @@ SELECT best.service, coalesce(records, 0)::BIGINT AS records, last_event, a AS s
        (epoch_us(b) - epoch_us(a)) // 1000000 AS silence_s
 FROM best LEFT JOIN n USING (service)
 """), "last_event", "silence_start", "silence_end")
+
+ALERT_THRESHOLDS_SQL = with_parsed("""
+, e AS (SELECT service, level, epoch_us(event_time) // 300000000 AS b FROM parsed WHERE event_time IS NOT NULL
+), h AS (SELECT coalesce(max(b) - min(b) + 1, 0)::BIGINT AS buckets FROM e
+), s AS (SELECT DISTINCT service FROM scenario_catalog
+), c AS (SELECT service, b, count(*) AS n FROM e WHERE level = 'ERROR' GROUP BY 1, 2
+), t AS (SELECT service, unnest(list_append(list(DISTINCT n), 0)) AS t FROM s LEFT JOIN c USING (service) GROUP BY 1
+), above AS (
+  SELECT service, t, (SELECT count(*) FROM c WHERE c.service = t.service AND c.n > t.t) AS more FROM t WHERE t IS NOT NULL
+)
+SELECT s.service, buckets, (SELECT count(*) FROM c WHERE c.service = s.service AND n BETWEEN 11 AND 30)::BIGINT AS warnings,
+       (SELECT count(*) FROM c WHERE c.service = s.service AND n > 30)::BIGINT AS criticals,
+       (SELECT min(t) FROM above a WHERE a.service = s.service AND more * 100 <= buckets)::BIGINT AS warning_above,
+       (SELECT min(t) FROM above a WHERE a.service = s.service AND more * 1000 <= buckets)::BIGINT AS critical_above
+FROM s, h
+""")
