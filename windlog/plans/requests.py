@@ -10,6 +10,7 @@ from windlog import config
 from windlog.operators import scenarios as S
 from windlog.session import new_run_dir, prepare, shared_dir
 from windlog.sources import tables, topic
+from windlog.sources.results import path_exists
 
 SYNTHETIC_ROWS = 1_000_000
 SEED = 42
@@ -26,9 +27,12 @@ def rejects_path(spark: SparkSession) -> str:
 
 
 def _keep_rejects(spark: SparkSession, validated: DataFrame) -> None:
-    """Put rejected requests into their table, by day; validating the same days again replaces them."""
-    (S.rejected(validated).withColumn("day", F.to_date("requested_at")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(rejects_path(spark)))
+    """Add rejected requests to their table; those that it holds already aren't added again."""
+    rejects, path = S.rejected(validated), rejects_path(spark)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        held = spark.read.schema(rejects.schema).parquet(path).select("request_id")
+        rejects = rejects.join(held, "request_id", "left_anti").select(*rejects.columns)
+    rejects.write.mode("append").parquet(path)
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlog.schemas import LOG_FIELD_COMMENTS, LOG_FIELDS, LOG_FIELD_NAMES
+from windlog.sources.results import _fs, path_exists
 
 DATABASE = "logs_db"
 TABLE = "service_logs"
@@ -29,6 +31,21 @@ def archive_batch(parsed: DataFrame, location: str, partition_by_date: bool = Fa
     writer.json(location)
 
 
+def _land(rows: DataFrame, location: str, name: str) -> None:
+    """Put rows into the lake as the folder ``name``, which appears at once when all of it is written.
+
+    A folder of that name holds these rows already, from a run that failed later; nothing is written over or removed.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, f"{location}/{name}"):
+        return
+    attempt = f"{location}/_{name}-{uuid.uuid4().hex}"  # readers pass over names that begin so
+    rows.write.json(attempt)
+    fs, source = _fs(spark, attempt)
+    if not fs.rename(source, spark._jvm.org.apache.hadoop.fs.Path(f"{location}/{name}")):
+        raise OSError(f"{attempt} can't be moved to its place in the lake")
+
+
 def archive_new(records: DataFrame, location: str, received) -> None:
     """Land the records of a batch frame that the lake doesn't hold yet; running it again adds nothing."""
     from windlog.operators.ingest import parse_logs
@@ -39,21 +56,21 @@ def archive_new(records: DataFrame, location: str, received) -> None:
     fresh = unseen(records, known)
     if number and fresh.isEmpty():
         return
-    lake_rows(parse_logs(fresh, dedupe=False)).write.mode("overwrite").json(f"{location}/batch-{number:010d}")
+    _land(lake_rows(parse_logs(fresh, dedupe=False)), location, f"batch-{number:010d}")
     received.write(merge_runs(known, block_runs(records)).coalesce(1), number)
 
 
 def archive_records(records: DataFrame, location: str, received, checkpoint: str, trigger: dict | None = None):
     """Land every record of a raw stream in the lake as JSON lines, each once, late or not.
 
-    A micro-batch writes a folder of its own, which it writes again if it is repeated. ``received`` keeps the offsets
-    that have landed.
+    A micro-batch has a folder of its own and lands once, also if it is repeated. ``received`` keeps the offsets that
+    have landed; it belongs to this lake and must stay with it.
     """
     from windlog.operators.ingest import parse_logs
     from windlog.streaming.deliveries import each_once
 
     def land(fresh: DataFrame, batch_id: int) -> None:
-        lake_rows(parse_logs(fresh, dedupe=False)).write.mode("overwrite").json(f"{location}/batch-{batch_id:010d}")
+        _land(lake_rows(parse_logs(fresh, dedupe=False)), location, f"batch-{batch_id:010d}")
     return (records.writeStream.queryName("archive").foreachBatch(each_once(received, land)).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
