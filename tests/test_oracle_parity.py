@@ -6,9 +6,9 @@ import pytest
 
 from tests.conftest import data_root
 from tests.frames import diff, duck, spark_rows
-from windlog.plans import dashboard, incidents, lake, logs, requests, stats, stores
+from windlog.plans import dashboard, drift, incidents, lake, logs, requests, stats, stores
 
-MODULES = [logs, stats, dashboard, stores, requests, lake, incidents]
+MODULES = [logs, stats, dashboard, stores, requests, lake, incidents, drift]
 STREAM_ONLY = {"STREAM_RUNNING_STATS_SQL", "STREAM_ERROR_RATE_ALARM_SQL", "STREAM_RECENT_FEED_SQL",
                "ARCHIVE_LOGS_SQL"}
 

@@ -3,12 +3,14 @@ micro-batches, keyed upserts, prefix unions, reconciliation, rebuild and reset."
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlog import config
 from windlog.operators import revisions as R
-from windlog.operators import windows
+from windlog.operators import backfill, windows
 from windlog.plans.sql import utc_wall, with_parsed
 from windlog.schemas import ERROR_COUNT_DOC
 from windlog.session import new_run_dir, prepare
@@ -163,6 +165,29 @@ def rebuild_count_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce("error_count", "request_count").alias("count"))
 
 
+def backfill_counts(spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2026, 3, 3, 14, tzinfo=dt.timezone.utc),
+                    end: dt.datetime = dt.datetime(2026, 3, 3, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Recount the windows that records arriving from ``start`` until before ``end`` fall in, after an outage of the live job.
+
+    Both stored series are copied to a fresh store, the corrections are appended there as new revisions, and these are returned.
+    """
+    spark = prepare(spark)
+    stores = CountStores(spark, new_run_dir(spark, "backfill") + "/stores")
+    stores.write_batches(tables.error_count_docs(spark, tables_dir).unionByName(tables.request_count_docs(spark, tables_dir), allowMissingColumns=True))
+    return correct_stores(tables.log_records(spark, tables_dir), stores, start, end)
+
+
+def correct_stores(records: DataFrame, stores: CountStores, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Append to both stores the counts that an outage left wrong; returns the appended revisions."""
+    counts = tables.stored(backfill.touched_counts(records, start, end), new_run_dir(stores.spark, "touched"))
+    errors = counts.filter("errors_touched").withColumnRenamed("errors", "count")
+    appended = [backfill.backfill(series_counts, stores, index_name, count_col).withColumn("series", F.lit(series))
+                for series, index_name, count_col, series_counts in (
+                    ("errors", config.ERROR_INDEX, "error_count", errors),
+                    ("requests", config.REQUEST_INDEX, "request_count", counts.withColumnRenamed("requests", "count")))]
+    return appended[0].unionByName(appended[1]).select("series", "window_start", "window_end", "service", "count", "stored_count", "batch_id")
+
+
 def reset_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store both series, reset on request, and report each store's rows before and after.
 
@@ -256,3 +281,23 @@ UNION ALL
 SELECT * FROM (SELECT DISTINCT * FROM c WHERE closed)
 QUALIFY row_number() OVER (PARTITION BY series, index_name, window_start, service ORDER BY batch_id DESC) = 1
 """, "window_start", "window_end")
+
+BACKFILL_COUNTS_SQL = utc_wall(with_parsed("""
+, e AS (
+  SELECT 'requests' AS series, *, to_timestamp(floor(epoch(event_time) / 10) * 10) AS w FROM parsed WHERE event_time IS NOT NULL
+  UNION ALL
+  SELECT 'errors', *, to_timestamp(floor(epoch(event_time) / 10) * 10) FROM parsed WHERE event_time IS NOT NULL AND level = 'ERROR'
+), c AS (
+  SELECT series, w, service, count(*)::BIGINT AS "count" FROM e GROUP BY 1, 2, 3
+  HAVING bool_or(broker_ts >= TIMESTAMPTZ '2026-03-03 14:00:00+00' AND broker_ts < TIMESTAMPTZ '2026-03-03 15:00:00+00')
+), s AS (
+  SELECT 'errors' AS series, window_start, service, max_by(error_count, batch_id) AS stored_count FROM error_count_docs
+  WHERE index_name = 'error-counts' GROUP BY 2, 3
+  UNION ALL
+  SELECT 'requests', window_start, service, max_by(request_count, batch_id) FROM request_count_docs
+  WHERE index_name = 'request-counts' GROUP BY 2, 3
+)
+SELECT c.series, w AS window_start, w + INTERVAL 10 SECOND AS window_end, c.service, "count", stored_count, 1000000000000 AS batch_id
+FROM c LEFT JOIN s ON s.series = c.series AND s.window_start = c.w AND s.service IS NOT DISTINCT FROM c.service
+WHERE "count" IS DISTINCT FROM stored_count
+"""), "window_start", "window_end")
