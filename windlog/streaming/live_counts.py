@@ -21,6 +21,7 @@ from windlog.operators.windows import combined_counts, window_counts
 from windlog.sources.results import CountStores, LatestTable
 from windlog.streaming import state_partitions
 from windlog.streaming.dedupe import drop_redelivered
+from windlog.streaming.progress import observe_arrivals
 
 # Batches per store block for the live job. With 1 each trigger writes its own partition and
 # reads nothing back; larger blocks mean fewer folders but a trigger rewrites its whole block.
@@ -63,7 +64,7 @@ def _counted(parsed: DataFrame, level: str | None, s: LiveSettings) -> DataFrame
     df = parsed.filter(F.col("event_time").isNotNull())
     if level is not None:
         df = df.filter(F.col("level") == F.lit(level))
-    df = df.withWatermark("event_time", s.watermark)
+    df = observe_arrivals(df).withWatermark("event_time", s.watermark)
     return drop_redelivered(df) if s.drop_redelivered else df
 
 

@@ -36,6 +36,12 @@ class SnapshotStore:
         """The newest snapshot, or None."""
         return self._read()
 
+    def every(self, schema: str) -> DataFrame:
+        """The rows of all snapshots."""
+        if not folder_values(self.spark, self.path, "batch_id"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(f"{schema}, batch_id long").parquet(self.path).drop("batch_id")
+
     def before(self, batch_id: int) -> DataFrame | None:
         """The newest snapshot of an earlier batch, or None."""
         return self._read(int(batch_id))
