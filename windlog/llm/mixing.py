@@ -7,11 +7,14 @@ held below the largest number of copies: ``most * prior * e^m / (1 + prior * e^m
 multipliers from a histogram of words by source and prior, which has at most ``BINS`` rows for each source.
 
 Rates become copies by one threshold for each source, found from sums over ranges of a document's random rank. The
-documents are never sorted or shuffled, and a source that holds most of them is summed in parts.
+documents are never sorted or shuffled, and a source that holds most of them is summed in parts. What then is left of
+each target is closed by its smallest documents: of all ways to copy these, the one that comes nearest is taken.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from windlog.llm.staging import documents_of, staged
@@ -22,6 +25,10 @@ NEWTON_STEPS = 20
 BINS = 101
 #: Ranges of the random rank, for each source. A source's documents in one range are sorted together.
 RANGES = 1 << 16
+#: Most ways to copy a source's smallest documents that are compared. With two copies at most, that is 10 documents.
+WAYS = 60_000
+#: A text of this many characters is preferred half as much as a very long one.
+SHORT = 500
 
 
 def _rates(most: float) -> Column:
@@ -59,7 +66,7 @@ def balance(sized: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     """One row for each source: its multiplier, and the ranks and the ticket up to which its documents get one copy more."""
     bins = sized.groupBy("source", "preference").agg(F.sum("size").alias("words"))
     gathered = bins.groupBy("source").agg(F.collect_list(F.struct("preference", "words")).alias("bins")).withColumnRenamed("source", "of")
-    share = F.col("target") / (most * F.col("source_size"))
+    share = F.try_divide("target", most * F.col("source_size"))
 
     def step(multiplier: Column, _: Column) -> Column:
         def add(total: Column, x: Column) -> Column:
@@ -102,8 +109,44 @@ def balance(sized: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     filler = drawn.join(last, F.col("source").eqNullSafe(F.col("in"))).where((F.col("rank") > F.col("last")) & (near < F.col("gap"))) \
         .groupBy("source").agg(F.min(F.struct(near.alias("off"), "ticket")).alias("best")).select(
             F.col("source").alias("by"), F.col("best.ticket").alias("filler"))
-    return solved.join(last.drop("gap"), F.col("source").eqNullSafe(F.col("in")), "left").drop("in") \
-        .join(filler, F.col("source").eqNullSafe(F.col("by")), "left").drop("by")
+    draws = staged(solved.join(last.drop("gap"), F.col("source").eqNullSafe(F.col("in")), "left").drop("in")
+                   .join(filler, F.col("source").eqNullSafe(F.col("by")), "left").drop("by"), "draws")
+    return draws.join(_closing(rated(sized, draws, most), most), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+
+
+def _drawn_copies(most: int) -> Column:
+    """Copies by rate and threshold alone."""
+    more = (F.col("rank") <= F.col("last")) | F.coalesce(F.col("ticket") == F.col("filler"), F.lit(False))
+    return F.when(F.col("size") > 0, F.col("whole") + F.when(more & (F.col("whole") < most), 1).otherwise(0)).otherwise(0).cast("int")
+
+
+def _closing(rates: DataFrame, most: int) -> DataFrame:
+    """For each source the copies of its smallest documents, by ticket, that bring it nearest to its target.
+
+    Among equally near ways, the one that changes the fewest copies is taken. The smallest documents are found with a
+    limit inside each task; the ways to copy them are compared in one expression for each source.
+    """
+    rates = rates.where("size > 0").select("source", "target", "size", "ticket", _drawn_copies(most).alias("copies"))
+    sums = rates.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    by_size = Window.partitionBy("source").orderBy("size", "ticket")
+    small = rates.withColumn("place", F.dense_rank().over(by_size)).where(F.col("place") <= int(math.log(WAYS, most + 1)))
+    small = small.groupBy("source", "ticket").agg(F.sum("size").alias("words"), F.first("copies").cast("long").alias("copies"))
+    small = small.groupBy(F.col("source").alias("of")).agg(F.array_sort(F.collect_list(F.struct("words", "ticket", "copies"))).alias("small"))
+    way = "struct<words: bigint, changes: bigint, copies: array<int>>"
+
+    def extend(ways: Column, document: Column) -> Column:
+        def copied(so_far: Column, n: int) -> Column:
+            return F.struct((so_far["words"] + n * document["words"]).alias("words"),
+                            (so_far["changes"] + F.abs(n - document["copies"])).alias("changes"),
+                            F.array_append(so_far["copies"], F.lit(n)).alias("copies")).cast(way)
+        return F.flatten(F.transform(ways, lambda so_far: F.array(*[copied(so_far, n) for n in range(most + 1)])))
+
+    none = F.array(F.struct(F.lit(0).alias("words"), F.lit(0).alias("changes"), F.array().alias("copies"))).cast(f"array<{way}>")
+    own = F.aggregate("small", F.lit(0).cast("long"), lambda total, d: total + d["words"] * d["copies"])
+    nearest = F.array_min(F.transform(F.aggregate("small", none, extend), lambda w: F.struct(
+        F.abs(F.col("goal") - w["words"]).alias("off"), w["changes"].alias("changes"), w["copies"].alias("copies"))))
+    return small.join(sums, F.col("of").eqNullSafe(F.col("source"))).withColumn("goal", F.col("target") - F.col("taken") + own).select(
+        "of", F.map_from_arrays(F.transform("small", lambda d: d["ticket"]), nearest["copies"]).alias("closing"))
 
 
 def rated(sized: DataFrame, plan: DataFrame, most: int) -> DataFrame:
@@ -135,15 +178,19 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), perc
     sized = staged(_sized(documents.select(*columns), prior).select("doc_id", "source", "size", "preference", "ticket"), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = staged(balance(sized, word_targets(totals, weights, percent, most), most), "mix")
-    more = (F.col("rank") <= F.col("last")) | F.coalesce(F.col("ticket") == F.col("filler"), F.lit(False))
-    copies = F.col("whole") + F.when(more & (F.col("whole") < most), 1).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.coalesce(F.try_element_at("closing", "ticket"), _drawn_copies(most))).otherwise(0)
     # Sizes are measured again rather than joined, so that long columns stay where they are.
     rows = _sized(documents.select(*columns, *others), prior) if others else sized
-    return rated(rows, plan, most).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int")).select(
+    return rated(rows, plan, most).withColumn("copies", copies.cast("int")).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "rate", *others)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A mix of all documents: weights 5, 2, 1 in turn over the sources, 150 % of all words, at most two copies."""
-    return mix_sources(documents_of(spark, tables_dir)).select(
+    """A mix of all documents: weights 5, 2, 1 in turn over the sources, 150 % of all words, at most two copies.
+
+    Within a source, short texts are preferred less than long ones.
+    """
+    documents = documents_of(spark, tables_dir)
+    length = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1))
+    return mix_sources(documents.withColumn("preferred", length / (length + SHORT)), prior="preferred").select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source")
