@@ -104,12 +104,24 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding) -> list[Span]:
     """All finds in a text as (kind, start, end), by start and then kind; positions count characters."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [(kind, *m.span()) for kind, pattern in (("access", ACCESS), ("hex", HEX)) for m in pattern.finditer(text)]
-    known = sorted((s, e) for _, s, e in found)
+    known: list[tuple[int, int]] = []  # what is found already, without overlaps
+    for _, s, e in sorted(found, key=lambda x: x[1]):
+        if known and s <= known[-1][1]:
+            known[-1] = known[-1][0], max(e, known[-1][1])
+        else:
+            known.append((s, e))
+    k = 0
     for m in CANDIDATE.finditer(text):
         at = m.start()
-        for s, e in [*((s, e) for s, e in known if s < m.end() and m.start() < e), (m.end(), m.end())]:
-            found += _random_spans(text, at, s, vocabulary)
-            at = max(at, e)
+        while k < len(known) and known[k][0] < m.end():
+            s, e = known[k]
+            if e > at:
+                found += _random_spans(text, at, s, vocabulary)
+                at = e
+            if e > m.end():  # it may reach into the next candidate
+                break
+            k += 1
+        found += _random_spans(text, at, m.end(), vocabulary)
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
