@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.builders import event, records
-from windlog.operators import ingest, windows
+from windlog.operators import incidents, ingest, windows
 
 
 def _malformed_cases():
@@ -122,3 +122,17 @@ def test_distinct_records_all_paths(spark):
     for limit in (1_000_000, 0):
         out = ingest.distinct_records(with_copies, max_broadcast_keys=limit)
         assert sorted(r.offset for r in out.collect()) == list(range(6))
+
+
+def test_each_payload_is_parsed_once(spark):
+    """Also when a parsed field is filtered on, which must not bring the parsing into the filter."""
+    rows = records(spark, ["{}"])
+    plan = ingest.parse_logs(rows, dedupe=False).filter("level = 'ERROR'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
+
+
+def test_incidents_read_payloads_once(spark):
+    """Runs and messages are found among counts, not by parsing the records again for each."""
+    found = incidents.error_incidents(records(spark, [event(i, level="ERROR", message="m") for i in range(12)]))
+    assert "parseJson(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.errors, r.requests, r.severity, r.top_message) for r in found.collect()] == [(12, 12, "warning", "m")]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from windlog.schemas import INT_FIELDS, LOG_FIELDS, STRING_FIELDS
+from windlog.schemas import INT_FIELDS, LOG_FIELDS
 
 # Variant type names of JSON integers, narrowest first.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -23,36 +23,49 @@ def decode_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_variant(json_str: Column) -> Column:
-    """JSON text as a VARIANT, or NULL when the text is not one valid JSON value.
+def _once(expression: Column) -> Column:
+    """The expression, marked as non-deterministic by an always-true test of the task's partition id.
+
+    Catalyst then neither copies it into every expression that uses it nor pushes a predicate on a parsed field below
+    it: either way, every payload would be parsed again.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), expression)
+
 
-    The parser stops after the first value, so the text is parsed as the first of two elements of a list: if
-    anything comes after the value, the second one isn't where it belongs.
+def parse_pair(json_str: Column) -> Column:
+    """JSON text parsed as the first of two elements of a list, for :func:`whole_value`; NULL when that isn't valid JSON.
 
-    The expression is marked non-deterministic (an always-true test of the
-    task's partition id) so that Catalyst does not push a predicate on a
-    parsed field below the projection that parses: pushed down, the predicate
-    would parse every payload a second time, in the scan's tasks.
+    The parser stops after the first value, so if anything comes after it in the text, the second element isn't where
+    it belongs. Give the pair a projection of its own, as it is read more than once.
     """
-    pair = F.concat(F.lit("["), json_str, F.lit(f', "{_END}"]'))
-    parsed = F.when(F.spark_partition_id() >= F.lit(0), F.try_parse_json(pair))
-    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, F.try_variant_get(parsed, "$[0]", "variant"))
+    return _once(F.try_parse_json(F.concat(F.lit("["), json_str, F.lit(f', "{_END}"]'))))
 
 
-def _member(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$['{name}']", "variant")
+def whole_value(pair: Column, data_type: str = "variant") -> Column:
+    """The parsed text as ``data_type``, or NULL when it was not one valid JSON value of that type."""
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", data_type))
 
 
-def string_member(v: Column, name: str) -> Column:
-    """The member ``name`` of a JSON object when it is a JSON string, else NULL."""
-    m = _member(v, name)
-    return F.when(F.schema_of_variant(m) == "STRING", F.try_variant_get(m, "$", "string"))
+def parse_variant(json_str: Column) -> Column:
+    """JSON text as a VARIANT, or NULL when the text is not one valid JSON value."""
+    return whole_value(parse_pair(json_str))
 
 
-def int_member(v: Column, name: str) -> Column:
-    """The member ``name`` when it is a JSON integer within 32 bits, else NULL."""
-    m = _member(v, name)
-    return F.when(F.schema_of_variant(m).isin(*_INTEGER_TYPES), F.try_variant_get(m, "$", "int"))
+def log_members(pair: Column) -> Column:
+    """The members of a parsed object that are log fields, as a struct of VARIANTs; NULL for any other payload."""
+    return _once(whole_value(pair, f"struct<{', '.join(f'`{f.name}`: variant' for f in LOG_FIELDS.fields)}>"))
+
+
+def _member(v: Column, name: str) -> Column:
+    return F.try_variant_get(v, f"$['{name}']", "variant")
+
+
+def _typed(member: Column, name: str) -> Column:
+    """A member when its JSON type is that of the log field ``name``: a string, or an integer within 32 bits; else NULL."""
+    kind = F.schema_of_variant(member)
+    if name in INT_FIELDS:
+        return F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(member, "$", "int"))
+    return F.when(kind == "STRING", F.try_variant_get(member, "$", "string"))
 
 
 def log_fields(v: Column) -> list[Column]:
@@ -60,13 +73,12 @@ def log_fields(v: Column) -> list[Column]:
 
     A payload that is not a JSON object has no members, so every field is NULL.
     """
-    cols = []
-    for field in LOG_FIELDS.fields:
-        if field.name in STRING_FIELDS:
-            cols.append(string_member(v, field.name).alias(field.name))
-        elif field.name in INT_FIELDS:
-            cols.append(int_member(v, field.name).alias(field.name))
-    return cols
+    return [_typed(_member(v, f.name), f.name).alias(f.name) for f in LOG_FIELDS.fields]
+
+
+def member_fields(members: Column) -> list[Column]:
+    """The same six fields taken from :func:`log_members`."""
+    return [_typed(members[f.name], f.name).alias(f.name) for f in LOG_FIELDS.fields]
 
 
 def to_log_json(*, keep_nulls: bool = False) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from windlog import config
 from windlog.functions.time import bucket_start
 from windlog.operators.ingest import filter_level, parsed_narrow
+from windlog.session import new_run_dir
+from windlog.sources.tables import stored
 
 BUCKET_S = 300
 
@@ -16,13 +18,17 @@ def error_incidents(records: DataFrame, *, width_s: int = BUCKET_S, warning: int
                     critical: int = config.CRITICAL_ABOVE, level: str = config.ERROR_LEVEL) -> DataFrame:
     """Unbroken runs of buckets in which a service has more than ``warning`` errors, one row per run.
 
-    Buckets are counted first, with map-side sums, so the runs are found among at most one row per service and
-    bucket. Messages are then counted only for errors inside a run; ties go to the first message in binary order.
+    Payloads are parsed once, for counts per service, bucket and error message, which are written to a folder of this
+    run. Runs are found among at most one row per service and bucket, and messages are then added up only for errors
+    inside a run; ties go to the first message in binary order.
     """
     events = parsed_narrow(records, "event_time", "service", "level", "message").filter(F.col("event_time").isNotNull())
     events = events.withColumn("bucket", bucket_start(F.col("event_time"), width_s))
-    is_error = F.col("level") == F.lit(level)
-    buckets = events.groupBy("service", "bucket").agg(F.count_if(is_error).alias("errors"), F.count(F.lit(1)).alias("requests"))
+    is_error = F.coalesce(F.col("level") == F.lit(level), F.lit(False))
+    counts = events.groupBy("service", "bucket", is_error.alias("is_error"), F.when(is_error, F.col("message")).alias("message")).count()
+    counts = stored(counts, new_run_dir(records.sparkSession, "error-messages"))
+    buckets = counts.groupBy("service", "bucket").agg(
+        F.sum(F.when(F.col("is_error"), F.col("count")).otherwise(0)).alias("errors"), F.sum("count").alias("requests"))
     by_time = Window.partitionBy("service").orderBy("bucket")
     step = F.unix_micros("bucket") - F.unix_micros(F.lag("bucket").over(by_time))
     begins = F.coalesce(step != width_s * 1_000_000, F.lit(True)).cast("int")
@@ -33,7 +39,7 @@ def error_incidents(records: DataFrame, *, width_s: int = BUCKET_S, warning: int
         F.sum("errors").alias("errors"), F.sum("requests").alias("requests"))
 
     inside = placed.select(F.col("service").alias("s"), F.col("bucket").alias("b"), "run")
-    messages = events.filter(is_error & F.col("message").isNotNull()).groupBy("service", "bucket", "message").count()
+    messages = counts.filter(F.col("is_error") & F.col("message").isNotNull())
     counted = (messages.join(inside, F.col("service").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
                .groupBy("s", "run", "message").agg(F.sum("count").alias("times")))
     first = F.row_number().over(Window.partitionBy("s", "run").orderBy(F.desc("times"), "message"))

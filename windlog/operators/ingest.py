@@ -111,12 +111,11 @@ def parse_logs(records: DataFrame, *, dedupe: bool = True, keep_json: bool = Fal
     exactly. ``event_time`` is the ISO-8601 timestamp, NULL for any other text.
     """
     decoded = records.select(*RECORD_META, J.decode_text(F.col("value")).alias("json_str"))
-    with_variant = decoded.select("*", J.parse_variant(F.col("json_str")).alias("_v"))
-    fields = with_variant.select(*RECORD_META, *(["json_str", "_v"] if keep_json else []),
-                                 *J.log_fields(F.col("_v")))
+    pairs = decoded.select("*", J.parse_pair(F.col("json_str")).alias("_pair"))
+    with_members = pairs.select(*RECORD_META, "json_str", J.log_members(F.col("_pair")).alias("_members"))
+    kept = ["json_str", F.col("_members").isNotNull().alias("_is_object")] if keep_json else []
+    fields = with_members.select(*RECORD_META, *kept, *J.member_fields(F.col("_members")))
     parsed = fields.withColumn("event_time", event_time(F.col("timestamp")))
-    if keep_json:
-        parsed = parsed.withColumn("_is_object", F.schema_of_variant(F.col("_v")).startswith("OBJECT")).drop("_v")
     return one_per_record(parsed) if dedupe else parsed
 
 
