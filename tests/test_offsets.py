@@ -64,6 +64,15 @@ def test_unseen_records(spark, small_blocks, monkeypatch, broadcast):
         {(p, o) for p, o, _ in new} - {(p, o) for p, o, _ in known})
 
 
+def test_offsets_of_a_task_stay_bounded(spark, small_blocks, monkeypatch):
+    """More offsets are dealt to more tasks, whatever number of shuffle partitions the session has."""
+    monkeypatch.setattr(offsets, "TASK_OFFSETS", 14)
+    frame = _frame(spark, [(0, o, o) for o in range(700)])
+    runs = offsets.block_runs(frame)
+    assert runs.rdd.getNumPartitions() == 50
+    assert _runs(offsets.merge_runs(runs)) == [(0, 0, 699, 700, 0, 699)]
+
+
 def test_late_partition_and_repeated_batch_count_once(spark, scratch):
     """A partition that arrives long after the others loses nothing; a batch that comes again adds nothing."""
     received, seen = SnapshotStore(spark, scratch + "/offsets"), {}

@@ -20,6 +20,8 @@ RUN_SCHEMA = ("partition int, first_offset long, last_offset long, deliveries lo
 BLOCK = 100_000
 #: Runs broadcast to look offsets up; with more gaps than that, they are joined by block.
 MAX_BROADCAST_RUNS = 100_000
+#: Offsets that one task joins up on average.
+TASK_OFFSETS = 500_000
 
 
 def _joined(runs: DataFrame, *within: Column | str) -> DataFrame:
@@ -41,12 +43,20 @@ def merge_runs(*runs: DataFrame) -> DataFrame:
     return _joined(both).select(*RUN)
 
 
+def _dealt(records: DataFrame, *keys: str) -> DataFrame:
+    """Records dealt out by ``keys``, to more tasks than the session's setting when that would give each too many offsets."""
+    tasks = -(-records.count() // TASK_OFFSETS)
+    enough = tasks <= int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(*keys) if enough else records.repartition(tasks, *keys)
+
+
 def block_runs(records: DataFrame) -> DataFrame:
     """The runs of a table or micro-batch of raw records, cut at the ends of blocks, for :func:`merge_runs`.
 
     Only positions and arrival times are read, and they are shuffled once.
     """
-    placed = records.select("partition", "offset", "broker_ts", F.floor(F.col("offset") / BLOCK).alias("_block")).repartition("partition", "_block")
+    placed = records.select("partition", "offset", "broker_ts", F.floor(F.col("offset") / BLOCK).alias("_block"))
+    placed = _dealt(placed, "partition", "_block")
     offsets = placed.groupBy("partition", "_block", "offset").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("broker_ts").alias("first_arrival"), F.max("broker_ts").alias("last_arrival"))
     return _joined(offsets.select("partition", F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"), "deliveries",
