@@ -100,6 +100,14 @@ def test_filter_level_is_exact(spark):
     assert len(out) == 1 and out[0].offset == 0
 
 
+def test_payloads_that_may_have_a_level(spark):
+    """A level written with an escape is found too; a payload without the word is passed over unparsed."""
+    values = [event(0, level="ERROR"), event(1), event(2, level="ERROR").replace("ERROR", "\\u0045RROR"), None]
+    kept = ingest.may_have_level(records(spark, values))
+    assert sorted(r.offset for r in kept.collect()) == [0, 2]
+    assert ingest.filter_level(ingest.parse_logs(kept, dedupe=False)).count() == 2
+
+
 def test_window_text_format(spark):
     recs = records(spark, [event(7, level="ERROR", service="auth-service")])
     c = windows.as_documents(windows.batch_window_counts(recs, count_col="error_count", level="ERROR"),

@@ -139,3 +139,12 @@ def quarantine_bad_records(records: DataFrame, *, dedupe: bool = True) -> tuple[
 def filter_level(parsed: DataFrame, level: str = config.ERROR_LEVEL) -> DataFrame:
     """Rows whose level equals ``level`` exactly: case-sensitive, untrimmed, NULL excluded."""
     return parsed.filter(F.col("level") == F.lit(level))
+
+
+def may_have_level(records: DataFrame, level: str = config.ERROR_LEVEL) -> DataFrame:
+    """Raw records whose payload can hold ``level``; the others needn't be parsed to find events of that level.
+
+    JSON text spells a string out unless it has escapes, which begin with a backslash.
+    """
+    text = J.decode_text(F.col("value"))
+    return records.filter(text.contains(level) | text.contains("\\"))

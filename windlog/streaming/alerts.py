@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windlog import config
 from windlog.functions.time import bucket_start
-from windlog.operators.ingest import filter_level, parse_logs
+from windlog.operators.ingest import filter_level, may_have_level, parse_logs
 from windlog.streaming.deliveries import each_once
 from windlog.streaming.snapshots import SnapshotStore
 
@@ -45,7 +45,7 @@ def start_error_alerts(records: DataFrame, alerts: SnapshotStore, checkpoint: st
     counts = SnapshotStore(alerts.spark, alerts.path + "-counts")
 
     def watch(fresh: DataFrame, batch_id: int) -> None:
-        events = filter_level(parse_logs(fresh, dedupe=False), level).filter(F.col("event_time").isNotNull())
+        events = filter_level(parse_logs(may_have_level(fresh, level), dedupe=False), level).filter(F.col("event_time").isNotNull())
         errors = events.select("service", bucket_start(F.col("event_time"), width_s).alias("bucket_start"), "broker_ts")
         counted = counts.before(batch_id)
         if counted is None:
