@@ -73,6 +73,14 @@ def test_offsets_of_a_task_stay_bounded(spark, small_blocks, monkeypatch):
     assert _runs(offsets.merge_runs(runs)) == [(0, 0, 699, 700, 0, 699)]
 
 
+def test_tasks_with_offsets_are_not_joined_up(spark, small_blocks, monkeypatch):
+    """Also when the session's shuffle partitions would do, small ones are left apart."""
+    monkeypatch.setattr(offsets, "TASK_OFFSETS", 234)
+    runs = offsets.block_runs(_frame(spark, [(0, o, o) for o in range(700)]))
+    assert runs.rdd.getNumPartitions() == 3
+    assert _runs(offsets.merge_runs(runs)) == [(0, 0, 699, 700, 0, 699)]
+
+
 def test_late_partition_and_repeated_batch_count_once(spark, scratch):
     """A partition that arrives long after the others loses nothing; a batch that comes again adds nothing."""
     received, seen = SnapshotStore(spark, scratch + "/offsets"), {}

@@ -44,10 +44,13 @@ def merge_runs(*runs: DataFrame) -> DataFrame:
 
 
 def _dealt(records: DataFrame, *keys: str) -> DataFrame:
-    """Records dealt out by ``keys``, to more tasks than the session's setting when that would give each too many offsets."""
+    """Records dealt out by ``keys``, to as many tasks as keep the offsets of each few.
+
+    The number is given, since adaptive execution joins up shuffle partitions by their compressed size, and offsets
+    take many times that in memory.
+    """
     tasks = -(-records.count() // TASK_OFFSETS)
-    enough = tasks <= int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return records.repartition(*keys) if enough else records.repartition(tasks, *keys)
+    return records.repartition(tasks, *keys) if tasks > 1 else records.repartition(*keys)
 
 
 def block_runs(records: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def unseen(records: DataFrame, runs: DataFrame) -> DataFrame:
         in_block = F.lit(True)
     seen = (F.col("partition") == F.col("_partition")) & in_block & F.col("offset").between(F.col("first_offset"), F.col("last_offset"))
     fresh = records.join(small, seen, "left_anti")
-    repeats = records.groupBy(*RECORD_KEY).count().filter("count > 1").select(*RECORD_KEY)
+    repeats = _dealt(records.select(*RECORD_KEY), *RECORD_KEY).groupBy(*RECORD_KEY).count().filter("count > 1").select(*RECORD_KEY)
     n = repeats.limit(MAX_BROADCAST_REPEATS + 1).count()
     if n > MAX_BROADCAST_REPEATS:
         return fresh.distinct()
