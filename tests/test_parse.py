@@ -144,3 +144,11 @@ def test_incidents_read_payloads_once(spark):
     found = incidents.error_incidents(records(spark, [event(i, level="ERROR", message="m") for i in range(12)]))
     assert "parseJson(" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.errors, r.requests, r.severity, r.top_message) for r in found.collect()] == [(12, 12, "warning", "m")]
+
+
+def test_event_time_is_derived_once(spark):
+    """A test of the event time, and its use in a window, don't derive it again from the timestamp."""
+    parsed = ingest.parse_logs(records(spark, [event(1)]), dedupe=False).filter("event_time IS NOT NULL")
+    counts = parsed.groupBy(F.window("event_time", "10 seconds"), "service").count()
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    assert counts.collect()[0]["count"] == 1

@@ -23,7 +23,7 @@ def decode_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _once(expression: Column) -> Column:
+def once(expression: Column) -> Column:
     """The expression, marked as non-deterministic by an always-true test of the task's partition id.
 
     Catalyst then neither copies it into every expression that uses it nor pushes a predicate on a parsed field below
@@ -38,7 +38,7 @@ def parse_pair(json_str: Column) -> Column:
     The parser stops after the first value, so if anything comes after it in the text, the second element isn't where
     it belongs. Give the pair a projection of its own, as it is read more than once.
     """
-    return _once(F.try_parse_json(F.concat(F.lit("["), json_str, F.lit(f', "{_END}"]'))))
+    return once(F.try_parse_json(F.concat(F.lit("["), json_str, F.lit(f', "{_END}"]'))))
 
 
 def whole_value(pair: Column, data_type: str = "variant") -> Column:
@@ -53,7 +53,7 @@ def parse_variant(json_str: Column) -> Column:
 
 def log_members(pair: Column) -> Column:
     """The members of a parsed object that are log fields, as a struct of VARIANTs; NULL for any other payload."""
-    return _once(whole_value(pair, f"struct<{', '.join(f'`{f.name}`: variant' for f in LOG_FIELDS.fields)}>"))
+    return once(whole_value(pair, f"struct<{', '.join(f'`{f.name}`: variant' for f in LOG_FIELDS.fields)}>"))
 
 
 def _member(v: Column, name: str) -> Column:

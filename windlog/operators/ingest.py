@@ -115,7 +115,7 @@ def parse_logs(records: DataFrame, *, dedupe: bool = True, keep_json: bool = Fal
     with_members = pairs.select(*RECORD_META, "json_str", J.log_members(F.col("_pair")).alias("_members"))
     kept = ["json_str", F.col("_members").isNotNull().alias("_is_object")] if keep_json else []
     fields = with_members.select(*RECORD_META, *kept, *J.member_fields(F.col("_members")))
-    parsed = fields.withColumn("event_time", event_time(F.col("timestamp")))
+    parsed = fields.withColumn("event_time", J.once(event_time(F.col("timestamp"))))
     return one_per_record(parsed) if dedupe else parsed
 
 
